@@ -8,7 +8,9 @@ from .text import (
     clean_label_or_unknown,
     digits_as,
     is_blank_label,
+    is_unknown_label,
     label_or_unknown,
+    squeeze_spaces,
     trim_spaces,
     trimmed_or_null,
     usable_id,
@@ -23,6 +25,7 @@ __all__ = [
     "digits_as",
     "is_bad_date",
     "is_blank_label",
+    "is_unknown_label",
     "is_delivered",
     "is_failed",
     "is_otif",
@@ -32,6 +35,7 @@ __all__ = [
     "parse_mixed_date",
     "pct",
     "ratio",
+    "squeeze_spaces",
     "trim_spaces",
     "trimmed_or_null",
     "usable_id",

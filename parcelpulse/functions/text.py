@@ -42,6 +42,18 @@ def usable_id(c: Column | str = "delivery_id") -> Column:
     return digits_as(c, "bigint", max_digits=18)
 
 
+# A character cleaned labels never contain (control characters are deleted first),
+# used to mark letter-run boundaries for `initcap`.
+_MARK = "\u0001"
+# Title-case digraph letters and their upper-case forms; `initcap` yields the former.
+_TITLECASE_DIGRAPHS = ("\u01c5\u01c8\u01cb\u01f2", "\u01c4\u01c7\u01ca\u01f1")
+
+
+def squeeze_spaces(c: Column | str) -> Column:
+    """Delete U+0000..U+001F, collapse runs of ASCII spaces to one and trim ASCII spaces."""
+    return F.trim(F.regexp_replace(F.regexp_replace(_col(c), _CONTROL_CHARS, ""), " {2,}", " "))
+
+
 def clean_label(c: Column | str) -> Column:
     """Canonical spelling of a region, carrier or status label.
 
@@ -49,23 +61,20 @@ def clean_label(c: Column | str) -> Column:
     then upper-case the first letter of each maximal run of Unicode letters and
     lower-case the rest of the run (so MID-VALLEY becomes Mid-Valley). Other
     characters, U+00A0 included, are kept. NULL stays NULL, empty stays empty.
+
+    `initcap` capitalises only after a space, so every non-letter is first followed
+    by a marker and a space, which makes each letter run start a word; the markers
+    are removed afterwards. All steps are code-generated built-ins.
     """
-    squeezed = F.trim(F.regexp_replace(F.regexp_replace(_col(c), _CONTROL_CHARS, ""), " {2,}", " "))
-    runs = F.regexp_extract_all(squeezed, F.lit("\\p{L}+|\\P{L}+"), 0)
-    titled = F.transform(
-        runs,
-        lambda run: F.when(
-            run.rlike("^\\p{L}"),
-            F.concat(F.upper(F.substring(run, 1, 1)), F.lower(F.substring(run, 2, 1 << 30))),
-        ).otherwise(run),
-    )
-    return F.when(squeezed.isNotNull(), F.array_join(titled, ""))
+    squeezed = squeeze_spaces(c)
+    marked = F.regexp_replace(squeezed, "(\\P{L})", "$1" + _MARK + " ")
+    titled = F.regexp_replace(F.initcap(marked), _MARK + " ", "")
+    return F.translate(titled, *_TITLECASE_DIGRAPHS)
 
 
 def label_or_unknown(cleaned: Column | str) -> Column:
     """A cleaned label, or Unknown when it is NULL or empty."""
-    c = _col(cleaned)
-    return F.when(c.isNull() | (c == ""), F.lit(UNKNOWN)).otherwise(c)
+    return F.coalesce(F.nullif(_col(cleaned), F.lit("")), F.lit(UNKNOWN))
 
 
 def clean_label_or_unknown(c: Column | str) -> Column:
@@ -73,13 +82,26 @@ def clean_label_or_unknown(c: Column | str) -> Column:
     return label_or_unknown(clean_label(c))
 
 
-def is_blank_label(c: Column | str) -> Column:
-    """True when cleaning would leave nothing: NULL, or only spaces and control characters.
+# Raw text that cleans to nothing or to Unknown: ASCII spaces and control characters
+# around the letters u-n-k-n-o-w-n in any case, control characters between them.
+_UNKNOWN_OR_BLANK = (
+    "(?iu)^[\\x00-\\x20]*"
+    "(?:u[\\x00-\\x1F]*n[\\x00-\\x1F]*k[\\x00-\\x1F]*n[\\x00-\\x1F]*o[\\x00-\\x1F]*w[\\x00-\\x1F]*n[\\x00-\\x20]*)?$"
+)
 
-    Cheap to evaluate (one regex, no arrays), so de-duplication can rank lines by
-    whether their region is known before the full cleaning runs.
+
+def is_unknown_label(c: Column | str) -> Column:
+    """Whether a raw label cleans to Unknown (NULL, blank, or spelling Unknown).
+
+    One regex over the raw text, so lines can be ranked by it before any cleaning.
     """
     x = _col(c)
+    return x.isNull() | x.rlike(_UNKNOWN_OR_BLANK)
+
+
+def is_blank_label(c: Column | str) -> Column:
+    """True when cleaning would leave nothing: NULL, or only spaces and control characters."""
+    x = _col(c)
     return x.isNull() | x.rlike("^[\\x00-\\x20]*$")
 
 

@@ -1,10 +1,12 @@
 """Cleaning: from the raw all-text export to the typed deliveries table, one row per delivery.
 
 The clean table is the input of every report. It is built with one shuffle on the
-delivery id: every line is typed and its labels cleaned where it stands (narrow,
-code-generated projections), then a window keeps the preferred line per id.
-Spark plans `row_number() == 1` as a WindowGroupLimit on both sides of the shuffle,
-so a hot id is cut to one row per input partition before it is exchanged.
+delivery id. Before the shuffle each line gets only its numeric id and a cheap
+"region is unusable" flag; a window then keeps the preferred line per id. Spark
+plans `row_number() == 1` as a WindowGroupLimit on both sides of the shuffle, so a
+hot id is cut to one row per input partition before it is exchanged. The costly
+label and date cleaning runs after the shuffle, on surviving lines only, spread
+evenly over the hash partitions whatever the layout of the input files.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from ..functions import (
     clean_label,
     clean_label_or_unknown,
     digits_as,
+    is_unknown_label,
     label_or_unknown,
     parse_mixed_date,
     trimmed_or_null,
@@ -110,9 +113,10 @@ def clean_deliveries(raw: DataFrame) -> DataFrame:
     Lines whose id is not usable are dropped. Among an id's lines, prefer one whose
     clean region is known, then the first in source order.
     """
-    lines = clean_lines(raw).where(F.col("delivery_id").isNotNull())
-    order = [(F.col("region") == UNKNOWN).asc(), *SOURCE_ORDER]
-    return first_per_key(lines, ["delivery_id"], order).select(*CLEAN_COLUMNS)
+    lines = raw.withColumn("_id", usable_id("delivery_id")).where(F.col("_id").isNotNull())
+    lines = lines.withColumn("_unknown_region", is_unknown_label("region"))
+    first = first_per_key(lines, ["_id"], ["_unknown_region", *SOURCE_ORDER])
+    return first.select(*_typed_fields(first, None, clean_labels=True)).select(*CLEAN_COLUMNS)
 
 
 def label_values(raw: DataFrame) -> DataFrame:
