@@ -107,16 +107,18 @@ def dedup_by_key(raw: DataFrame) -> DataFrame:
     return first_per_key(lines, ["delivery_id"], SOURCE_ORDER)
 
 
-def clean_deliveries(raw: DataFrame) -> DataFrame:
+def clean_deliveries(raw: DataFrame, keep_source: bool = False) -> DataFrame:
     """The typed deliveries table: one row per usable delivery id.
 
     Lines whose id is not usable are dropped. Among an id's lines, prefer one whose
-    clean region is known, then the first in source order.
+    clean region is known, then the first in source order. `keep_source` also keeps
+    the chosen line's extracted_at, source_file and source_line.
     """
     lines = raw.withColumn("_id", usable_id("delivery_id")).where(F.col("_id").isNotNull())
     lines = lines.withColumn("_unknown_region", is_unknown_label("region"))
     first = first_per_key(lines, ["_id"], ["_unknown_region", *SOURCE_ORDER])
-    return first.select(*_typed_fields(first, None, clean_labels=True)).select(*CLEAN_COLUMNS)
+    kept = SOURCE_ORDER if keep_source else []
+    return first.select(*_typed_fields(first, None, clean_labels=True), *kept).select(*CLEAN_COLUMNS, *kept)
 
 
 def label_values(raw: DataFrame) -> DataFrame:

@@ -1,0 +1,209 @@
+"""The clean deliveries table maintained by merging batches of export lines into it.
+
+Layout below the store's root:
+
+    versions/<n>-<token>/table/   the clean table after commit n (Parquet)
+    versions/<n>-<token>/grain/   reliability counts of that table (see `reliability_grain`)
+    _commits/<n>/                 commit record n: batch key and version folder (JSON)
+
+A batch is merged into the latest committed version and written to a new version
+folder; only then is its commit record written. Spark commits a write job's files
+at job end, so a commit record is either complete or invisible, which makes the
+commit atomic. A restart reads the latest record and skips batches already
+recorded; re-applying a batch leaves the table unchanged, so a batch stopped before
+its record is simply applied again. Folders of uncommitted attempts are never read.
+
+Merge rule: each stored row keeps the source position of its line, and an id's row
+is the preferred line among the stored one and the batch's lines (known region
+first, then source order), exactly the choice of cleaning the whole export at once.
+So the result does not depend on how lines are batched or in which order batches
+arrive: with batches in source order a stored row is replaced only when its region
+is Unknown and a later line's region is known.
+
+The grain holds exact counts per (region, carrier, reason, outcome flags, lead time).
+Each merge adds +1 for rows that enter the table and -1 for rows they displace, so
+live figures stay exact without rescanning the table.
+"""
+
+from __future__ import annotations
+
+import uuid
+from functools import reduce
+from datetime import date, datetime, timedelta, timezone
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ..functions import is_delivered, is_failed, is_otif, lead_time_days, utc_wall_clock
+from ..operators import cleaning
+from ..schema import CLEAN_SCHEMA, SOURCE_ORDER, UNKNOWN
+from .batch_jobs import reliability_grain
+
+_COMMIT_SCHEMA = T.StructType(
+    [
+        T.StructField("commit", T.LongType()),
+        T.StructField("batch", T.StringType()),
+        T.StructField("version", T.StringType()),
+    ]
+)
+# The stored table: clean columns plus the source position of each row's line.
+_STORED_SCHEMA = T.StructType(
+    CLEAN_SCHEMA.fields
+    + [
+        T.StructField("extracted_at", T.TimestampType()),
+        T.StructField("source_file", T.StringType()),
+        T.StructField("source_line", T.LongType()),
+    ]
+)
+_GRAIN_KEYS = ["region", "carrier", "failure_reason_code", "delivered", "otif", "failed", "lead_time"]
+
+
+class CleanTableStore:
+    """A restartable, versioned clean deliveries table with exact reliability counts.
+
+    One writer at a time; `track_counts` also maintains the reliability grain.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, track_counts: bool = True):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.track_counts = track_counts
+        self._commits: list[dict] | None = None
+
+    def commits(self) -> list[dict]:
+        """Committed records in commit order (read once, then kept current by `merge`)."""
+        if self._commits is None:
+            try:
+                rows = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.root}/_commits/*").collect()
+            except AnalysisException:
+                rows = []
+            self._commits = sorted((r.asDict() for r in rows), key=lambda r: r["commit"])
+        return self._commits
+
+    def committed_batches(self) -> set[str]:
+        return {c["batch"] for c in self.commits()}
+
+    def _latest(self) -> dict | None:
+        commits = self.commits()
+        return commits[-1] if commits else None
+
+    def _stored(self) -> DataFrame:
+        latest = self._latest()
+        if latest is None:
+            return self.spark.createDataFrame([], _STORED_SCHEMA)
+        return self.spark.read.schema(_STORED_SCHEMA).parquet(f"{self.root}/versions/{latest['version']}/table")
+
+    def table(self) -> DataFrame:
+        """The clean table of the latest commit (empty before the first)."""
+        return self._stored().select(*CLEAN_SCHEMA.fieldNames())
+
+    def grain(self) -> DataFrame:
+        """Reliability counts of the latest commit."""
+        latest = self._latest()
+        if latest is None or not self.track_counts:
+            return reliability_grain(self.table())
+        return self.spark.read.parquet(f"{self.root}/versions/{latest['version']}/grain")
+
+    def merge(self, lines: DataFrame, batch: str) -> bool:
+        """Merge raw export lines as batch `batch`; False when it was committed before."""
+        if batch in self.committed_batches():
+            return False
+        latest = self._latest()
+        number = 0 if latest is None else latest["commit"] + 1
+        version = f"{number:010d}-{uuid.uuid4().hex[:8]}"
+        base = f"{self.root}/versions/{version}"
+
+        candidates = cleaning.clean_deliveries(lines, keep_source=True).withColumn("_origin", F.lit(1))
+        stored = self._stored().withColumn("_origin", F.lit(0))
+        both = stored.unionByName(candidates)
+        w = Window.partitionBy("delivery_id").orderBy((F.col("region") == UNKNOWN).asc(), *SOURCE_ORDER, "_origin")
+        whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        ranked = both.withColumn("_rank", F.row_number().over(w)).withColumn(
+            "_winner_origin", F.first("_origin").over(whole)
+        )
+        if not self.track_counts:
+            ranked.where(F.col("_rank") == 1).select(*_STORED_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
+                f"{base}/table"
+            )
+        else:
+            # Materialise the decision once; the table and the count delta both read it.
+            ranked.write.mode("overwrite").parquet(f"{base}/decided")
+            decided = self.spark.read.parquet(f"{base}/decided")
+            decided.where(F.col("_rank") == 1).select(*_STORED_SCHEMA.fieldNames()).write.mode(
+                "overwrite"
+            ).parquet(f"{base}/table")
+            entered = decided.where((F.col("_rank") == 1) & (F.col("_origin") == 1)).withColumn("_sign", F.lit(1))
+            displaced = decided.where((F.col("_origin") == 0) & (F.col("_winner_origin") == 1)).withColumn(
+                "_sign", F.lit(-1)
+            )
+            delta = reliability_grain_signed(entered.unionByName(displaced))
+            merged = (
+                self.grain()
+                .unionByName(delta)
+                .groupBy(*_GRAIN_KEYS)
+                .agg(F.sum("n").alias("n"))
+                .where(F.col("n") != 0)
+            )
+            merged.write.mode("overwrite").parquet(f"{base}/grain")
+
+        record = self.spark.createDataFrame([(number, batch, version)], _COMMIT_SCHEMA)
+        record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/{number:010d}")
+        self._commits = [*self.commits(), {"commit": number, "batch": batch, "version": version}]
+        return True
+
+
+def reliability_grain_signed(rows: DataFrame) -> DataFrame:
+    """Like `reliability_grain`, but each row counts its `_sign` (+1 or -1)."""
+    return rows.groupBy(
+        "region",
+        "carrier",
+        "failure_reason_code",
+        is_delivered().alias("delivered"),
+        is_otif().alias("otif"),
+        F.coalesce(is_failed(), F.lit(False)).alias("failed"),
+        F.when(is_delivered(), lead_time_days()).alias("lead_time"),
+    ).agg(F.sum("_sign").cast("long").alias("n"))
+
+
+def extraction_days(raw: DataFrame) -> list[date]:
+    """The UTC calendar dates of extracted_at present in the lines, in order (one small
+    aggregate: a few hundred dates)."""
+    days = raw.select(F.to_date(utc_wall_clock("extracted_at")).alias("d")).distinct().orderBy("d").collect()
+    return [r["d"] for r in days]
+
+
+def _day_range(day: date) -> F.Column:
+    """extracted_at within one UTC calendar day, as a range the scan can push down."""
+    start = datetime(day.year, day.month, day.day, tzinfo=timezone.utc)
+    lo = int(start.timestamp())
+    hi = int((start + timedelta(days=1)).timestamp())
+    ts = F.col("extracted_at")
+    return (ts >= F.timestamp_seconds(F.lit(lo))) & (ts < F.timestamp_seconds(F.lit(hi)))
+
+
+def lines_of_day(raw: DataFrame, day: date) -> DataFrame:
+    """Lines extracted on one UTC calendar day."""
+    return raw.where(_day_range(day))
+
+
+def merge_by_extraction_day(
+    spark: SparkSession, raw: DataFrame, root: str, days_per_commit: int = 1
+) -> CleanTableStore:
+    """Merge the export into the store by UTC extraction day, in date order.
+
+    Days already committed are skipped, so after a stop the same call resumes. A
+    daily job commits one day at a time; a backfill may group up to
+    `days_per_commit` consecutive days into one pass and one atomic commit whose
+    record names every day it holds. The merge decides by source order, so the
+    table is the same however days are grouped.
+    """
+    store = CleanTableStore(spark, root, track_counts=False)
+    done = {d for key in store.committed_batches() for d in key.split(",")}
+    pending = [d for d in extraction_days(raw) if f"day={d.isoformat()}" not in done]
+    for i in range(0, len(pending), days_per_commit):
+        group = pending[i : i + days_per_commit]
+        lines = raw.where(reduce(lambda a, b: a | b, [_day_range(d) for d in group]))
+        store.merge(lines, ",".join(f"day={d.isoformat()}" for d in group))
+    return store

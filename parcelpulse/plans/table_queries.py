@@ -12,7 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import cleaning, costs, diagnostics, measures, quality
-from ..sources import read_export, read_table
+from ..schema import EXPORT_FILE_SCHEMA
+from ..sources import csv_io, headline, read_export, read_table
+from . import batch_jobs
+from .clean_store import merge_by_extraction_day
+from .workspace import run_dir
 
 # The regions chosen on the dashboard's region slicer in the published report view.
 SLICER_REGIONS = ["Gulf Shore", "Harbor Reach"]
@@ -292,3 +296,65 @@ def raw_export_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.select(
         *[F.when(F.col(c) != "", F.col(c)).alias(c) if t == "string" else F.col(c) for c, t in raw.dtypes]
     )
+
+
+# Jobs that write tables. Each run writes below a new folder in the session's shared
+# folder (`spark.checkpoint.dir`) and returns what it wrote, read back.
+
+
+def clean_deliveries_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the export, write the typed table and return it read back."""
+    out = run_dir(spark, "clean_deliveries")
+    batch_jobs.write_clean_deliveries(read_export(spark, data_dir), out)
+    return spark.read.parquet(out)
+
+
+def export_bi_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the BI copy laid out by region and return it read back in full."""
+    out = run_dir(spark, "bi_table")
+    batch_jobs.export_bi_table(clean_from(spark, data_dir), out)
+    return batch_jobs.read_bi_table(spark, out)
+
+
+def run_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batch_jobs.run_diagnostics(clean_from(spark, data_dir), run_dir(spark, "diagnostics"))
+
+
+def publish_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batch_jobs.publish_report_tables(clean_from(spark, data_dir), run_dir(spark, "report"))
+
+
+def cost_roi_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return batch_jobs.cost_roi_report(
+        clean_from(spark, data_dir),
+        read_table(spark, data_dir, "failure_costs"),
+        read_table(spark, data_dir, "roi_scenarios"),
+        read_table(spark, data_dir, "roi_grid"),
+        run_dir(spark, "costs"),
+    )
+
+
+# A backfill over the whole export groups up to a month of extraction days per commit.
+BACKFILL_DAYS_PER_COMMIT = 31
+
+
+def incremental_clean_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the export into a clean table store by extraction day, in date order."""
+    store = merge_by_extraction_day(
+        spark, read_export(spark, data_dir), run_dir(spark, "clean_store"), BACKFILL_DAYS_PER_COMMIT
+    )
+    return store.table()
+
+
+def sink_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the export as headered CSV and read it back as text."""
+    out = run_dir(spark, "export_csv")
+    csv_io.sink_csv(cleaning.project_rename(read_export(spark, data_dir)), out)
+    return csv_io.scan_text_csv(spark, out, EXPORT_FILE_SCHEMA)
+
+
+def sink_headline_kv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the headline as key=value lines and return the lines as written."""
+    out = run_dir(spark, "headline_kv")
+    headline.sink_headline_kv(diagnostics.headline_kpis(clean_from(spark, data_dir)), out)
+    return headline.read_text_lines(spark, out)
