@@ -25,6 +25,7 @@ SAME_RESULT_AS = {
     "cost_roi_report": "roi_by_scenario",
     "ingest_raw_export": "raw_export_as_text",
     "scan_raw_export": "raw_export_as_text",
+    "duplicate_scan_report": "duplicate_scan_report",
 }
 
 
