@@ -114,7 +114,9 @@ def clean_deliveries(raw: DataFrame, keep_source: bool = False) -> DataFrame:
     clean region is known, then the first in source order. `keep_source` also keeps
     the chosen line's extracted_at, source_file and source_line.
     """
-    lines = raw.withColumn("_id", usable_id("delivery_id")).where(F.col("_id").isNotNull())
+    # The explicit NULL test is pushed into the scan; the id rule itself is a regex.
+    present = raw.where(F.col("delivery_id").isNotNull())
+    lines = present.withColumn("_id", usable_id("delivery_id")).where(F.col("_id").isNotNull())
     lines = lines.withColumn("_unknown_region", is_unknown_label("region"))
     first = first_per_key(lines, ["_id"], ["_unknown_region", *SOURCE_ORDER])
     kept = SOURCE_ORDER if keep_source else []
