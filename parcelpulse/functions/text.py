@@ -54,6 +54,11 @@ def squeeze_spaces(c: Column | str) -> Column:
     return F.trim(F.regexp_replace(F.regexp_replace(_col(c), _CONTROL_CHARS, ""), " {2,}", " "))
 
 
+# Labels that cleaning leaves unchanged, recognised by one regex: ASCII words that are
+# one capital and lower-case letters, separated by one space, a hyphen or " - ".
+_CANONICAL_ASCII = "^[A-Z][a-z]*(?:(?: |-| - )[A-Z][a-z]*)*$"
+
+
 def clean_label(c: Column | str) -> Column:
     """Canonical spelling of a region, carrier or status label.
 
@@ -64,12 +69,14 @@ def clean_label(c: Column | str) -> Column:
 
     `initcap` capitalises only after a space, so every non-letter is first followed
     by a marker and a space, which makes each letter run start a word; the markers
-    are removed afterwards. All steps are code-generated built-ins.
+    are removed afterwards. Labels already in canonical ASCII form (most of them)
+    skip those steps. All steps are code-generated built-ins.
     """
-    squeezed = squeeze_spaces(c)
+    x = _col(c)
+    squeezed = squeeze_spaces(x)
     marked = F.regexp_replace(squeezed, "(\\P{L})", "$1" + _MARK + " ")
-    titled = F.regexp_replace(F.initcap(marked), _MARK + " ", "")
-    return F.translate(titled, *_TITLECASE_DIGRAPHS)
+    titled = F.translate(F.regexp_replace(F.initcap(marked), _MARK + " ", ""), *_TITLECASE_DIGRAPHS)
+    return F.when(x.rlike(_CANONICAL_ASCII), x).otherwise(titled)
 
 
 def label_or_unknown(cleaned: Column | str) -> Column:

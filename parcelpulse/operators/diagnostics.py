@@ -117,57 +117,72 @@ def lead_time_by_carrier(clean: DataFrame) -> DataFrame:
     )
 
 
-def headline_kpis(clean: DataFrame, min_support: int = DEFAULT_MIN_SUPPORT) -> DataFrame:
-    """The one-row summary behind the dashboard cards, also for an empty table.
+def headline_from_counts(grain: DataFrame, min_support: int = DEFAULT_MIN_SUPPORT) -> DataFrame:
+    """The headline row from counts per (region, carrier, failure_reason_code).
 
-    One aggregation at (region, carrier, reason) grain feeds three tiny reductions:
-    the overall rates, the worst qualifying segment and the top failure cause. They
-    are stacked and folded into one row, so the clean table is read once and no join
-    is needed; fields with no source row are NULL.
+    `grain` has columns n, delivered, otif and failed (row counts). Windows over the
+    small grain attach each row's segment and reason totals; one global aggregate
+    then picks the worst qualifying segment and the top reason with `min_by` on an
+    explicit ordering key, so the plan is a single line and its input is read once.
     """
-    grain = clean.groupBy("region", "carrier", "failure_reason_code").agg(
-        F.count(F.lit(1)).alias("n"),
-        count_where(is_delivered()).alias("delivered"),
-        count_where(is_otif()).alias("otif"),
-        count_where(is_failed()).alias("failed"),
+    seg, code, everything = (
+        Window.partitionBy("region", "carrier"),
+        Window.partitionBy("failure_reason_code"),
+        Window.partitionBy(),
+    )
+    framed = grain.select(
+        "*",
+        F.sum("n").over(seg).alias("_seg_total"),
+        F.sum("failed").over(seg).alias("_seg_failed"),
+        F.sum("failed").over(code).alias("_code_failed"),
+        F.sum("failed").over(everything).alias("_all_failed"),
+    ).withColumn("_seg_pct", pct("_seg_failed", "_seg_total"))
+    qualifies = F.col("_seg_total") >= min_support
+    worst = F.min_by(
+        F.when(qualifies, F.struct("region", "carrier", "_seg_pct")),
+        F.when(qualifies, F.struct(-F.col("_seg_pct"), "region", "carrier")),
     )
-    totals = grain.agg(
+    has_failures = F.col("_code_failed") > 0
+    top = F.min_by(
+        F.when(has_failures, F.struct("failure_reason_code", pct("_code_failed", "_all_failed").alias("p"))),
+        F.when(
+            has_failures,
+            F.struct(-F.col("_code_failed"), F.col("failure_reason_code").isNull(), "failure_reason_code"),
+        ),
+    )
+    folded = framed.agg(
         pct(F.sum("delivered"), F.sum("n")).alias("first_attempt_pct"),
         pct(F.sum("otif"), F.sum("n")).alias("otif_pct"),
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total_records"),
+        worst.alias("_worst"),
+        top.alias("_top"),
     )
-    segments = grain.groupBy("region", "carrier").agg(
-        F.sum("n").alias("total_deliveries"), F.sum("failed").alias("failures")
-    )
-    worst = _rank_hotspots(segments, min_support, 1).select(
-        F.col("region").alias("worst_combo_region"),
-        F.col("carrier").alias("worst_combo_carrier"),
-        F.col("failure_rate_pct").alias("worst_combo_failure_rate"),
-    )
-    causes = grain.where(F.col("failed") > 0).groupBy("failure_reason_code").agg(
-        F.sum("failed").alias("failure_count")
-    )
-    top = causes.select(
-        "failure_reason_code",
-        "failure_count",
-        pct("failure_count", F.sum("failure_count").over(Window.partitionBy())).alias("pct_of_failures"),
-    ).orderBy(*_cause_order()).limit(1).select(
-        # A top reason that is NULL stays NULL, like the other missing fields.
-        F.col("failure_reason_code").alias("top_failure_cause"),
-        F.col("pct_of_failures").alias("top_failure_cause_pct"),
-    )
-    stacked = totals.unionByName(worst, allowMissingColumns=True).unionByName(top, allowMissingColumns=True)
-    columns = [
+    return folded.select(
         "first_attempt_pct",
         "otif_pct",
         "total_records",
-        "worst_combo_region",
-        "worst_combo_carrier",
-        "worst_combo_failure_rate",
-        "top_failure_cause",
-        "top_failure_cause_pct",
-    ]
-    return stacked.agg(*[F.max(c).alias(c) for c in columns])
+        F.col("_worst.region").alias("worst_combo_region"),
+        F.col("_worst.carrier").alias("worst_combo_carrier"),
+        F.col("_worst._seg_pct").alias("worst_combo_failure_rate"),
+        # A top reason that is NULL stays NULL, like the other missing fields.
+        F.col("_top.failure_reason_code").alias("top_failure_cause"),
+        F.col("_top.p").alias("top_failure_cause_pct"),
+    )
+
+
+def headline_kpis(clean: DataFrame, min_support: int = DEFAULT_MIN_SUPPORT) -> DataFrame:
+    """The one-row summary behind the dashboard cards, also for an empty table.
+
+    One aggregation at (region, carrier, reason) grain, then `headline_from_counts`.
+    Fields with no source row are NULL.
+    """
+    grain = clean.groupBy("region", "carrier", "failure_reason_code").agg(
+        F.count(F.lit(1)).alias("n"),
+        count_where(is_delivered()).alias("delivered"),
+        count_where(is_otif()).alias("otif"),
+        count_where(is_failed()).alias("failed"),
+    )
+    return headline_from_counts(grain, min_support)
 
 
 def status_distribution(clean: DataFrame) -> DataFrame:

@@ -116,52 +116,66 @@ def quarantine_bad_rows(raw: DataFrame) -> DataFrame:
 def export_quality_profile(raw: DataFrame) -> DataFrame:
     """One row counting each kind of defect in the raw export.
 
-    Two aggregations: one over the lines (a single pass with conditional counts) and
-    one distinct count of usable ids and of whole lines, both partial-aggregated
-    before their shuffle. An empty export gives a row of zeros.
+    Label and date checks run on distinct values, never once per line: the lines are
+    counted per (kind, text) with partial aggregation, and only those few thousand
+    distinct texts are cleaned and parsed. Distinct lines and distinct usable ids are
+    two more partial-aggregated counts. An empty export gives a row of zeros.
     """
-    rid = usable_id("delivery_id")
-    region = clean_label_or_unknown("region")
-
-    def noncanonical(c: str) -> Column:
-        cleaned = clean_label_or_unknown(c)
-        return (cleaned != UNKNOWN) & ~F.col(c).eqNullSafe(cleaned)
-
-    per_format = {
-        name: sum((F.when(parse_date_as(c, name).isNotNull(), 1).otherwise(0) for c in DATE_FIELDS), F.lit(0))
-        for name, _, _ in DATE_FORMATS
-    }
-    bad_dates = sum((F.when(F.coalesce(is_bad_date(c), F.lit(False)), 1).otherwise(0) for c in DATE_FIELDS), F.lit(0))
-    counts = raw.agg(
-        F.count(F.lit(1)).alias("raw_lines"),
-        count_where(rid.isNull()).alias("unusable_ids"),
-        count_where(region == UNKNOWN).alias("blank_regions"),
-        count_where(noncanonical("region")).alias("noncanonical_region"),
-        count_where(noncanonical("carrier")).alias("noncanonical_carrier"),
-        count_where(noncanonical("delivery_status")).alias("noncanonical_status"),
-        *[F.sum(expr).alias(f"dates_{name}") for name, expr in per_format.items()],
-        F.sum(bad_dates).alias("bad_dates"),
+    zero = F.lit(0).cast("long")
+    per_line = raw.agg(
+        F.count(F.lit(1)).alias("raw_lines"), count_where(usable_id("delivery_id").isNull()).alias("unusable_ids")
     )
+    sources = [(c, c) for c in ("region", "carrier", "delivery_status")] + [("date", c) for c in DATE_FIELDS]
+    texts = raw.select(
+        F.explode(F.array(*[F.struct(F.lit(k).alias("kind"), F.col(c).alias("text")) for k, c in sources])).alias("p")
+    ).groupBy("p.kind", "p.text").agg(F.count(F.lit(1)).alias("n"))
+    is_label = F.col("kind") != "date"
+    cleaned = F.when(is_label, clean_label_or_unknown("text"))
+
+    def lines_where(cond: Column) -> Column:
+        return F.coalesce(F.sum(F.when(cond, F.col("n"))), zero).cast("long")
+
+    def noncanonical(kind: str) -> Column:
+        return (F.col("kind") == kind) & (cleaned != UNKNOWN) & ~F.col("text").eqNullSafe(cleaned)
+
+    is_date = F.col("kind") == "date"
+    by_text = texts.agg(
+        F.struct(
+            lines_where((F.col("kind") == "region") & (cleaned == UNKNOWN)).alias("blank_regions"),
+            lines_where(noncanonical("region")).alias("noncanonical_region"),
+            lines_where(noncanonical("carrier")).alias("noncanonical_carrier"),
+            lines_where(noncanonical("delivery_status")).alias("noncanonical_status"),
+            *[
+                lines_where(is_date & parse_date_as("text", name).isNotNull()).alias(f"dates_{name}")
+                for name, _, _ in DATE_FORMATS
+            ],
+            lines_where(is_date & F.coalesce(is_bad_date("text"), F.lit(False))).alias("bad_dates"),
+        )
+    ).scalar()
     # Lines equal in source_file and source_line are whole copies, so those two columns
     # identify a distinct line and are all the distinct count needs to shuffle.
-    distinct_lines = raw.select("source_file", "source_line").distinct().agg(F.count(F.lit(1)))
-    distinct_ids = (
-        raw.select(rid.alias("_id")).where(F.col("_id").isNotNull()).distinct().agg(F.count(F.lit(1)))
-    )
-    line_total, id_total = distinct_lines.scalar(), distinct_ids.scalar()
-    zero = F.lit(0).cast("long")
-    return counts.select(
+    distinct_lines = raw.select("source_file", "source_line").distinct().agg(F.count(F.lit(1))).scalar()
+    rid = usable_id("delivery_id")
+    distinct_ids = raw.select(rid.alias("_id")).where(F.col("_id").isNotNull()).distinct().agg(F.count(F.lit(1))).scalar()
+    return per_line.select(
         "raw_lines",
-        (F.col("raw_lines") - line_total).alias("repeated_lines"),
+        (F.col("raw_lines") - distinct_lines).alias("repeated_lines"),
         "unusable_ids",
-        id_total.alias("distinct_ids"),
-        (F.col("raw_lines") - F.col("unusable_ids") - id_total).alias("surplus_copies"),
-        "blank_regions",
-        "noncanonical_region",
-        "noncanonical_carrier",
-        "noncanonical_status",
-        *[F.coalesce(F.col(f"dates_{name}"), zero).cast("long").alias(f"dates_{name}") for name, _, _ in DATE_FORMATS],
-        F.coalesce(F.col("bad_dates"), zero).cast("long").alias("bad_dates"),
+        distinct_ids.alias("distinct_ids"),
+        (F.col("raw_lines") - F.col("unusable_ids") - distinct_ids).alias("surplus_copies"),
+        *[
+            by_text[c].alias(c)
+            for c in (
+                "blank_regions",
+                "noncanonical_region",
+                "noncanonical_carrier",
+                "noncanonical_status",
+                "dates_mdy",
+                "dates_iso",
+                "dates_dmy",
+                "bad_dates",
+            )
+        ],
     )
 
 
