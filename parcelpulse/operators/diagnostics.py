@@ -265,3 +265,32 @@ def root_cause_by_segment(clean: DataFrame) -> DataFrame:
         "failure_count",
         F.sum("failure_count").over(seg).cast("long").alias("segment_failures"),
     ).withColumn("pct_of_segment_failures", pct("failure_count", "segment_failures"))
+
+
+def late_delivery_by_carrier(clean: DataFrame) -> DataFrame:
+    """Per carrier: delivered rows, late deliveries, their share, and mean days late.
+
+    Late means status exactly Delivered - Late; days late is actual minus promised
+    over late rows with both dates. Shows which carrier's lateness drives OTIF down.
+    """
+    late = F.col("delivery_status") == "Delivered - Late"
+    days_late = F.when(late, F.datediff("actual_delivery_date", "promised_delivery_date"))
+    counts = clean.groupBy("carrier").agg(
+        count_where(is_delivered()).alias("delivered"),
+        count_where(late).alias("late"),
+        F.avg(days_late).cast("double").alias("avg_days_late"),
+    )
+    return counts.select("carrier", "delivered", "late", pct("late", "delivered").alias("late_pct"), "avg_days_late")
+
+
+def weekly_failure_trend(clean: DataFrame) -> DataFrame:
+    """Deliveries, failures and failure percentage per ship week (weeks start Monday).
+
+    Rows without a ship date form their own week (NULL). The data behind a trend line
+    of reliability over time.
+    """
+    week = F.date_trunc("week", F.col("ship_date")).cast("date")
+    counts = clean.groupBy(week.alias("ship_week")).agg(
+        F.count(F.lit(1)).alias("deliveries"), count_where(is_failed()).alias("failures")
+    )
+    return counts.select("ship_week", "deliveries", "failures", pct("failures", "deliveries").alias("failure_rate_pct"))

@@ -202,6 +202,20 @@ ORDER BY failure_count DESC, failure_reason_code ASC NULLS LAST
 """
 
 
+def late_delivery_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.late_delivery_by_carrier(clean_from(spark, data_dir))
+
+
+def weekly_failure_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.weekly_failure_trend(clean_from(spark, data_dir))
+
+
+def failure_cost_by_cause_and_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return costs.failure_cost_by_cause_and_segment(
+        clean_from(spark, data_dir), read_table(spark, data_dir, "failure_costs")
+    )
+
+
 # Dashboard measures
 
 

@@ -64,6 +64,9 @@ REPORTS = {
     "cost_by_root_cause": tq.cost_by_root_cause,
     "breakeven_effectiveness": tq.breakeven_effectiveness,
     "roi_by_scenario": tq.roi_by_scenario,
+    "late_delivery_by_carrier": tq.late_delivery_by_carrier,
+    "weekly_failure_trend": tq.weekly_failure_trend,
+    "failure_cost_by_cause_and_segment": tq.failure_cost_by_cause_and_segment,
     "raw_export_as_text": tq.raw_export_as_text,
     "export_bi_table": tq.export_bi_table,
     "run_diagnostics": tq.run_diagnostics,
