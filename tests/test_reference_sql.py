@@ -114,3 +114,23 @@ def test_incremental_merge_equals_whole_clean(spark, data_root):
     merged = tq.incremental_clean_merge(spark, folder).collect()
     whole = tq.clean_deliveries(spark, folder).collect()
     assert _rows(merged) == _rows(whole)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approx_distinct_ids_within_five_percent(spark, data_root, scale):
+    folder = f"{data_root}/{scale}"
+    got = {r.extract_month: (r.lines, r.approx_distinct_ids) for r in tq.approx_distinct_ids(spark, folder).collect()}
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    exact = con.execute(
+        f"""
+        SELECT strftime(extracted_at AT TIME ZONE 'UTC', '%Y-%m') AS m, count(*) AS lines,
+               count(DISTINCT CASE WHEN regexp_full_match(trim(delivery_id, ' '), '[0-9]{{1,18}}')
+                                   THEN CAST(trim(delivery_id, ' ') AS BIGINT) END) AS ids
+        FROM '{folder}/delivery_export.parquet' GROUP BY 1
+        """
+    ).fetchall()
+    assert set(got) == {m for m, _, _ in exact}
+    for month, lines, ids in exact:
+        assert got[month][0] == lines
+        assert abs(got[month][1] - ids) <= 0.05 * ids

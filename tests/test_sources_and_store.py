@@ -149,3 +149,18 @@ def test_stream_restart_gives_same_table(spark, scratch):
 
 def test_export_schema_is_all_text():
     assert all(f.dataType.simpleString() == "string" for f in EXPORT_FILE_SCHEMA.fields)
+
+
+def test_bi_table_region_slice_reads_only_its_folder(spark, data_root, scratch):
+    from parcelpulse.plans import batch_jobs
+    from parcelpulse.sources import read_export
+
+    clean = cleaning.clean_deliveries(read_export(spark, f"{data_root}/odd"))
+    batch_jobs.export_bi_table(clean, f"{scratch}/bi")
+    assert _sorted(batch_jobs.read_bi_table(spark, f"{scratch}/bi")) == _sorted(clean)
+    long_region = clean.where(F.length("region") > 100).select("region").first()
+    for region in ["Gulf Shore", "Unknown"] + ([long_region.region] if long_region else []):
+        sliced = batch_jobs.read_bi_table(spark, f"{scratch}/bi", [region])
+        assert _sorted(sliced) == _sorted(clean.where(F.col("region") == region))
+        plan = sliced._jdf.queryExecution().executedPlan().toString()
+        assert "PartitionFilters: [isnotnull(region_part" in plan
