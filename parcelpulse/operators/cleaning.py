@@ -120,7 +120,10 @@ def clean_deliveries(raw: DataFrame, keep_source: bool = False) -> DataFrame:
     lines = lines.withColumn("_unknown_region", is_unknown_label("region"))
     first = first_per_key(lines, ["_id"], ["_unknown_region", *SOURCE_ORDER])
     kept = SOURCE_ORDER if keep_source else []
-    return first.select(*_typed_fields(first, None, clean_labels=True), *kept).select(*CLEAN_COLUMNS, *kept)
+    # The id computed before the shuffle is the output id, so the table is known to be
+    # hash-partitioned by delivery_id and later joins or groupings on it reuse that.
+    typed = [F.col("_id").alias("delivery_id"), *_typed_fields(first, None, clean_labels=True)[1:]]
+    return first.select(*typed, *kept).select(*CLEAN_COLUMNS, *kept)
 
 
 def label_values(raw: DataFrame) -> DataFrame:

@@ -2,9 +2,16 @@
 
 Layout below the store's root:
 
-    versions/<n>-<token>/table/   the clean table after commit n (Parquet)
+    versions/<n>-<token>/table/   the clean table after commit n: Parquet, bucketed by
+                                  delivery_id into a fixed number of buckets
     versions/<n>-<token>/grain/   reliability counts of that table (see `reliability_grain`)
-    _commits/<n>/                 commit record n: batch key and version folder (JSON)
+    _commits/<n>/                 commit record n: batch key, version folder, buckets (JSON)
+
+Because the table is bucketed by id, a merge is a full outer sort-merge join of the
+stored table with the batch's preferred line per id in which only the batch is
+shuffled; the stored side is read bucket by bucket where it lies, and each task
+writes one bucket of the new version. Each version is registered as an external
+bucketed table in the session catalog when it is read.
 
 A batch is merged into the latest committed version and written to a new version
 folder; only then is its commit record written. Spark commits a write job's files
@@ -16,6 +23,8 @@ its record is simply applied again. Folders of uncommitted attempts are never re
 Merge rule: each stored row keeps the source position of its line, and an id's row
 is the preferred line among the stored one and the batch's lines (known region
 first, then source order), exactly the choice of cleaning the whole export at once.
+The batch's lines are first reduced to one preferred line per id (the cleaning's own
+shuffle), so the join sees at most one row per id on each side.
 So the result does not depend on how lines are batched or in which order batches
 arrive: with batches in source order a stored row is replaced only when its region
 is Unknown and a later line's region is known.
@@ -31,6 +40,7 @@ import uuid
 from functools import reduce
 from datetime import date, datetime, timedelta, timezone
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -46,8 +56,10 @@ _COMMIT_SCHEMA = T.StructType(
         T.StructField("commit", T.LongType()),
         T.StructField("batch", T.StringType()),
         T.StructField("version", T.StringType()),
+        T.StructField("buckets", T.IntegerType()),
     ]
 )
+DEFAULT_BUCKETS = 64
 # The stored table: clean columns plus the source position of each row's line.
 _STORED_SCHEMA = T.StructType(
     CLEAN_SCHEMA.fields
@@ -64,12 +76,15 @@ class CleanTableStore:
     """A restartable, versioned clean deliveries table with exact reliability counts.
 
     One writer at a time; `track_counts` also maintains the reliability grain.
+    `buckets` fixes the id bucketing when the store is created (later commits keep
+    the store's own value).
     """
 
-    def __init__(self, spark: SparkSession, root: str, track_counts: bool = True):
+    def __init__(self, spark: SparkSession, root: str, track_counts: bool = True, buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
         self.track_counts = track_counts
+        self._buckets = buckets
         self._commits: list[dict] | None = None
 
     def commits(self) -> list[dict]:
@@ -89,15 +104,38 @@ class CleanTableStore:
         commits = self.commits()
         return commits[-1] if commits else None
 
-    def _stored(self) -> DataFrame:
+    @property
+    def buckets(self) -> int:
+        latest = self._latest()
+        return latest["buckets"] if latest and latest.get("buckets") else self._buckets
+
+    @staticmethod
+    def _table_name(version: str) -> str:
+        return "parcelpulse_clean_" + version.replace("-", "_")
+
+    def _register(self, version: str, buckets: int) -> str:
+        """Register a version's folder as an external bucketed table; returns its name."""
+        name = self._table_name(version)
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in _STORED_SCHEMA.fields)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
+            f"CLUSTERED BY (delivery_id) INTO {buckets} BUCKETS "
+            f"LOCATION '{self.root}/versions/{version}/table'"
+        )
+        return name
+
+    def _stored(self) -> DataFrame | None:
         latest = self._latest()
         if latest is None:
-            return self.spark.createDataFrame([], _STORED_SCHEMA)
-        return self.spark.read.schema(_STORED_SCHEMA).parquet(f"{self.root}/versions/{latest['version']}/table")
+            return None
+        return self.spark.table(self._register(latest["version"], self.buckets))
 
     def table(self) -> DataFrame:
         """The clean table of the latest commit (empty before the first)."""
-        return self._stored().select(*CLEAN_SCHEMA.fieldNames())
+        stored = self._stored()
+        if stored is None:
+            return self.spark.createDataFrame([], CLEAN_SCHEMA)
+        return stored.select(*CLEAN_SCHEMA.fieldNames())
 
     def grain(self) -> DataFrame:
         """Reliability counts of the latest commit."""
@@ -114,43 +152,65 @@ class CleanTableStore:
         number = 0 if latest is None else latest["commit"] + 1
         version = f"{number:010d}-{uuid.uuid4().hex[:8]}"
         base = f"{self.root}/versions/{version}"
-
-        candidates = cleaning.clean_deliveries(lines, keep_source=True).withColumn("_origin", F.lit(1))
-        stored = self._stored().withColumn("_origin", F.lit(0))
-        both = stored.unionByName(candidates)
-        w = Window.partitionBy("delivery_id").orderBy((F.col("region") == UNKNOWN).asc(), *SOURCE_ORDER, "_origin")
-        whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        ranked = both.withColumn("_rank", F.row_number().over(w)).withColumn(
-            "_winner_origin", F.first("_origin").over(whole)
-        )
-        if not self.track_counts:
-            ranked.where(F.col("_rank") == 1).select(*_STORED_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
-                f"{base}/table"
-            )
+        buckets = self.buckets
+        columns = _STORED_SCHEMA.fieldNames()
+
+        candidates = cleaning.clean_deliveries(lines, keep_source=True)
+        stored = self._stored()
+        if stored is None:
+            merged = candidates.repartition(buckets, "delivery_id")
+            entered, displaced = candidates, None
         else:
-            # Materialise the decision once; the table and the count delta both read it.
-            ranked.write.mode("overwrite").parquet(f"{base}/decided")
-            decided = self.spark.read.parquet(f"{base}/decided")
-            decided.where(F.col("_rank") == 1).select(*_STORED_SCHEMA.fieldNames()).write.mode(
-                "overwrite"
-            ).parquet(f"{base}/table")
-            entered = decided.where((F.col("_rank") == 1) & (F.col("_origin") == 1)).withColumn("_sign", F.lit(1))
-            displaced = decided.where((F.col("_origin") == 0) & (F.col("_winner_origin") == 1)).withColumn(
-                "_sign", F.lit(-1)
+            s, c = stored.alias("s"), candidates.alias("c")
+            joined = s.join(c, F.col("s.delivery_id") == F.col("c.delivery_id"), "full_outer")
+
+            def preference(side: str) -> F.Column:
+                return F.struct(
+                    (F.col(f"{side}.region") == UNKNOWN).alias("unknown_region"),
+                    *[F.col(f"{side}.{k}").alias(k) for k in SOURCE_ORDER],
+                )
+
+            # The batch's line wins when the id is new or its line comes first by the
+            # preference (known region, then source order); ties keep the stored row.
+            batch_wins = F.col("s.delivery_id").isNull() | (
+                F.col("c.delivery_id").isNotNull() & (preference("c") < preference("s"))
+            )
+            decided = joined.withColumn("_batch_wins", batch_wins)
+            if self.track_counts:
+                decided = decided.persist(StorageLevel.DISK_ONLY)
+            merged = decided.select(
+                *[F.when(F.col("_batch_wins"), F.col(f"c.{k}")).otherwise(F.col(f"s.{k}")).alias(k) for k in columns]
             )
-            delta = reliability_grain_signed(entered.unionByName(displaced))
-            merged = (
+            entered = decided.where("_batch_wins").select(*[F.col(f"c.{k}").alias(k) for k in columns])
+            displaced = decided.where(F.col("_batch_wins") & F.col("s.delivery_id").isNotNull()).select(
+                *[F.col(f"s.{k}").alias(k) for k in columns]
+            )
+        (
+            merged.select(*columns)
+            .write.bucketBy(buckets, "delivery_id")
+            .sortBy("delivery_id")
+            .mode("errorifexists")
+            .option("path", f"{base}/table")
+            .saveAsTable(self._table_name(version))
+        )
+        if self.track_counts:
+            signed = entered.withColumn("_sign", F.lit(1))
+            if displaced is not None:
+                signed = signed.unionByName(displaced.withColumn("_sign", F.lit(-1)))
+            merged_counts = (
                 self.grain()
-                .unionByName(delta)
+                .unionByName(reliability_grain_signed(signed))
                 .groupBy(*_GRAIN_KEYS)
                 .agg(F.sum("n").alias("n"))
                 .where(F.col("n") != 0)
             )
-            merged.write.mode("overwrite").parquet(f"{base}/grain")
+            merged_counts.write.mode("overwrite").parquet(f"{base}/grain")
+            if stored is not None:
+                decided.unpersist()
 
-        record = self.spark.createDataFrame([(number, batch, version)], _COMMIT_SCHEMA)
+        record = self.spark.createDataFrame([(number, batch, version, buckets)], _COMMIT_SCHEMA)
         record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/{number:010d}")
-        self._commits = [*self.commits(), {"commit": number, "batch": batch, "version": version}]
+        self._commits = [*self.commits(), {"commit": number, "batch": batch, "version": version, "buckets": buckets}]
         return True
 
 
