@@ -8,10 +8,11 @@ from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder, as named by `spark.checkpoint.dir` in the session.
+    """The cluster's shared folder: `spark.checkpoint.dir` of the session, or the
+    checkpoint folder set on its SparkContext.
 
     Jobs write intermediate and result tables below it, so every executor can read
-    them and they outlive a lost executor. Raises when the setting is absent.
+    them and they outlive a lost executor. Raises when neither is set.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not configured:
