@@ -37,7 +37,6 @@ from ..schema import (
     RAW_SCHEMA,
     SOURCE_COLUMNS,
     SOURCE_ORDER,
-    UNKNOWN,
 )
 
 

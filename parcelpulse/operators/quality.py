@@ -14,13 +14,10 @@ from pyspark.sql import functions as F
 
 from ..functions import (
     DATE_FORMATS,
-    clean_label,
     clean_label_or_unknown,
     count_where,
     is_bad_date,
-    is_failed,
     parse_date_as,
-    parse_mixed_date,
     trim_spaces,
     usable_id,
     utc_wall_clock,
@@ -265,8 +262,3 @@ def approx_distinct_ids(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
         .groupBy("extract_month")
         .agg(F.count(F.lit(1)).alias("lines"), F.approx_count_distinct("_id", rsd).alias("approx_distinct_ids"))
     )
-
-
-def distinct_label_count(raw: DataFrame) -> DataFrame:
-    """Distinct clean labels per field (a quick check that cleaning converged)."""
-    return raw.agg(*[F.count_distinct(clean_label(c)).alias(c) for c in ("region", "carrier", "delivery_status")])
