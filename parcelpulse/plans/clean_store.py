@@ -2,45 +2,40 @@
 
 Layout below the store's root:
 
-    versions/<n>-<token>/table/   the clean table after commit n: Parquet, bucketed by
-                                  delivery_id into a fixed number of buckets
-    versions/<n>-<token>/grain/   reliability counts of that table (see `reliability_grain`)
-    _commits/<n>/                 commit record n: batch key, version folder, buckets (JSON)
-
-Because the table is bucketed by id, a merge is a full outer sort-merge join of the
-stored table with the batch's preferred line per id in which only the batch is
-shuffled; the stored side is read bucket by bucket where it lies, and each task
-writes one bucket of the new version. Each version is registered as an external
-bucketed table in the session catalog when it is read.
-
-A batch is merged into the latest committed version and written to a new version
-folder; only then is its commit record written. Spark commits a write job's files
-at job end, so a commit record is either complete or invisible, which makes the
-commit atomic. A restart reads the latest record and skips batches already
-recorded; re-applying a batch leaves the table unchanged, so a batch stopped before
-its record is simply applied again. Folders of uncommitted attempts are never read.
-
-Merge rule: each stored row keeps the source position of its line, and an id's row
-is the preferred line among the stored one and the batch's lines (known region
-first, then source order), exactly the choice of cleaning the whole export at once.
-The batch's lines are first reduced to one preferred line per id (the cleaning's own
-shuffle), so the join sees at most one row per id on each side.
-So the result does not depend on how lines are batched or in which order batches
-arrive: with batches in source order a stored row is replaced only when its region
-is Unknown and a later line's region is known.
-
-The grain holds exact counts per (region, carrier, reason, outcome flags, lead time).
-Each merge adds +1 for rows that enter the table and -1 for rows they displace, so
-live figures stay exact without rescanning the table.
+    layers/layer=<n>-<token>/   one layer: Parquet bucketed by delivery_id, holding a
+                                batch's preferred line per id (clean columns plus the
+                                line's source position), or a compacted base
+    counts/<n>-<token>/         reliability counts after commit n (see `reliability_grain`)
+    _commits/<n>/               commit record n (JSON): batch key, the layer it wrote,
+                                the layers that make up the table, the counts folder
+
+The table is the preferred row per id over its layers: known region first, then
+source order (extracted_at, source_file, source_line), exactly the choice of cleaning
+the whole export at once. The layers are read as one partitioned, bucketed table
+(registered in the session catalog), so resolving ids is a window inside each
+bucket with no shuffle, and the result does not depend on how lines were batched or
+in which order batches arrived.
+
+A merge writes only its batch's preferred lines as a new layer (cost proportional to
+the batch), then its commit record. Spark commits a write job's files at job end, so
+a commit record is either complete or invisible, which makes the commit atomic; a
+layer without a record is never read. A restart skips batches already recorded, and
+re-applying a batch changes nothing. Every `max_layers` commits the layers are
+folded into one base layer (a commit of its own), bounding the cost of reading.
+
+With `track_counts`, a merge also joins the batch with the current table (the stored
+side read in place, bucket by bucket; only the batch is shuffled) to count rows that
+enter (+1) and rows they displace (-1), so live figures stay exact without
+recomputing them from the table.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from functools import reduce
 from datetime import date, datetime, timedelta, timezone
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,9 +52,12 @@ _COMMIT_SCHEMA = T.StructType(
         T.StructField("batch", T.StringType()),
         T.StructField("version", T.StringType()),
         T.StructField("buckets", T.IntegerType()),
+        T.StructField("layers", T.StringType()),
+        T.StructField("counts", T.StringType()),
     ]
 )
 DEFAULT_BUCKETS = 64
+DEFAULT_MAX_LAYERS = 16
 # The stored table: clean columns plus the source position of each row's line.
 _STORED_SCHEMA = T.StructType(
     CLEAN_SCHEMA.fields
@@ -73,19 +71,28 @@ _GRAIN_KEYS = ["region", "carrier", "failure_reason_code", "delivered", "otif",
 
 
 class CleanTableStore:
-    """A restartable, versioned clean deliveries table with exact reliability counts.
+    """A restartable, layered clean deliveries table with exact reliability counts.
 
-    One writer at a time; `track_counts` also maintains the reliability grain.
+    One writer at a time. `track_counts` also maintains the reliability grain.
     `buckets` fixes the id bucketing when the store is created (later commits keep
-    the store's own value).
+    the store's own value); `max_layers` bounds the layers before compaction.
     """
 
-    def __init__(self, spark: SparkSession, root: str, track_counts: bool = True, buckets: int = DEFAULT_BUCKETS):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        track_counts: bool = True,
+        buckets: int = DEFAULT_BUCKETS,
+        max_layers: int = DEFAULT_MAX_LAYERS,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.track_counts = track_counts
+        self.max_layers = max_layers
         self._buckets = buckets
         self._commits: list[dict] | None = None
+        self._table_name = "parcelpulse_store_" + hashlib.sha1(self.root.encode()).hexdigest()[:16]
 
     def commits(self) -> list[dict]:
         """Committed records in commit order (read once, then kept current by `merge`)."""
@@ -107,42 +114,70 @@ class CleanTableStore:
     @property
     def buckets(self) -> int:
         latest = self._latest()
-        return latest["buckets"] if latest and latest.get("buckets") else self._buckets
+        return latest["buckets"] if latest else self._buckets
 
-    @staticmethod
-    def _table_name(version: str) -> str:
-        return "parcelpulse_clean_" + version.replace("-", "_")
+    def layers(self) -> list[str]:
+        """The layers of the latest commit, oldest first."""
+        latest = self._latest()
+        return latest["layers"].split(",") if latest else []
 
-    def _register(self, version: str, buckets: int) -> str:
-        """Register a version's folder as an external bucketed table; returns its name."""
-        name = self._table_name(version)
+    def _layered(self, layers: list[str]) -> DataFrame:
+        """The given layers as one bucketed table (rows of every layer, with `layer`)."""
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in _STORED_SCHEMA.fields)
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
-            f"CLUSTERED BY (delivery_id) INTO {buckets} BUCKETS "
-            f"LOCATION '{self.root}/versions/{version}/table'"
+            f"CREATE TABLE IF NOT EXISTS {self._table_name} ({columns}, layer STRING) USING parquet "
+            f"PARTITIONED BY (layer) CLUSTERED BY (delivery_id) INTO {self.buckets} BUCKETS "
+            f"LOCATION '{self.root}/layers'"
         )
-        return name
+        for layer in layers:
+            self.spark.sql(
+                f"ALTER TABLE {self._table_name} ADD IF NOT EXISTS PARTITION (layer='{layer}') "
+                f"LOCATION '{self.root}/layers/layer={layer}'"
+            )
+        return self.spark.table(self._table_name).where(F.col("layer").isin(*layers))
 
-    def _stored(self) -> DataFrame | None:
-        latest = self._latest()
-        if latest is None:
+    def _resolved(self, layers: list[str]) -> DataFrame | None:
+        """The preferred row per id over the layers, with its source position."""
+        if not layers:
             return None
-        return self.spark.table(self._register(latest["version"], self.buckets))
+        stored = self._layered(layers)
+        order = [(F.col("region") == UNKNOWN).asc(), *SOURCE_ORDER, "layer"]
+        return cleaning.first_per_key(stored, ["delivery_id"], order).select(*_STORED_SCHEMA.fieldNames())
 
     def table(self) -> DataFrame:
         """The clean table of the latest commit (empty before the first)."""
-        stored = self._stored()
-        if stored is None:
+        resolved = self._resolved(self.layers())
+        if resolved is None:
             return self.spark.createDataFrame([], CLEAN_SCHEMA)
-        return stored.select(*CLEAN_SCHEMA.fieldNames())
+        return resolved.select(*CLEAN_SCHEMA.fieldNames())
 
     def grain(self) -> DataFrame:
         """Reliability counts of the latest commit."""
         latest = self._latest()
-        if latest is None or not self.track_counts:
+        if latest is None or not latest.get("counts"):
             return reliability_grain(self.table())
-        return self.spark.read.parquet(f"{self.root}/versions/{latest['version']}/grain")
+        return self.spark.read.parquet(f"{self.root}/counts/{latest['counts']}")
+
+    def _write_layer(self, rows: DataFrame, layer: str) -> None:
+        name = f"{self._table_name}_{layer.replace('-', '_')}"
+        (
+            rows.select(*_STORED_SCHEMA.fieldNames())
+            .write.bucketBy(self.buckets, "delivery_id")
+            .sortBy("delivery_id")
+            .mode("errorifexists")
+            .option("path", f"{self.root}/layers/layer={layer}")
+            .saveAsTable(name)
+        )
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+    def _commit(self, number: int, batch: str, version: str, layers: list[str], counts: str | None) -> None:
+        record = self.spark.createDataFrame(
+            [(number, batch, version, self.buckets, ",".join(layers), counts)], _COMMIT_SCHEMA
+        )
+        record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/{number:010d}")
+        entry = {"commit": number, "batch": batch, "version": version, "buckets": self.buckets,
+                 "layers": ",".join(layers), "counts": counts}
+        self._commits = [*self.commits(), entry]
 
     def merge(self, lines: DataFrame, batch: str) -> bool:
         """Merge raw export lines as batch `batch`; False when it was committed before."""
@@ -150,18 +185,27 @@ class CleanTableStore:
             return False
         latest = self._latest()
         number = 0 if latest is None else latest["commit"] + 1
-        version = f"{number:010d}-{uuid.uuid4().hex[:8]}"
-        base = f"{self.root}/versions/{version}"
-        buckets = self.buckets
-        columns = _STORED_SCHEMA.fieldNames()
-
+        layer = f"{number:010d}-{uuid.uuid4().hex[:8]}"
+        layers = self.layers()
         candidates = cleaning.clean_deliveries(lines, keep_source=True)
-        stored = self._stored()
-        if stored is None:
-            merged = candidates.repartition(buckets, "delivery_id")
-            entered, displaced = candidates, None
+
+        counts = None
+        if self.track_counts:
+            self._write_counts(candidates, layers, layer)
+            counts = layer
+        self._write_layer(candidates, layer)
+        self._commit(number, batch, layer, [*layers, layer], counts)
+        if len(layers) + 1 > self.max_layers:
+            self.compact()
+        return True
+
+    def _write_counts(self, candidates: DataFrame, layers: list[str], layer: str) -> None:
+        columns = _STORED_SCHEMA.fieldNames()
+        current = self._resolved(layers)
+        if current is None:
+            signed = candidates.withColumn("_sign", F.lit(1))
         else:
-            s, c = stored.alias("s"), candidates.alias("c")
+            s, c = current.alias("s"), candidates.alias("c")
             joined = s.join(c, F.col("s.delivery_id") == F.col("c.delivery_id"), "full_outer")
 
             def preference(side: str) -> F.Column:
@@ -170,48 +214,37 @@ class CleanTableStore:
                     *[F.col(f"{side}.{k}").alias(k) for k in SOURCE_ORDER],
                 )
 
-            # The batch's line wins when the id is new or its line comes first by the
-            # preference (known region, then source order); ties keep the stored row.
-            batch_wins = F.col("s.delivery_id").isNull() | (
-                F.col("c.delivery_id").isNotNull() & (preference("c") < preference("s"))
+            # The batch's line enters when the id is new or its line is preferred;
+            # ties keep the stored row.
+            enters = F.col("c.delivery_id").isNotNull() & (
+                F.col("s.delivery_id").isNull() | (preference("c") < preference("s"))
             )
-            decided = joined.withColumn("_batch_wins", batch_wins)
-            if self.track_counts:
-                decided = decided.persist(StorageLevel.DISK_ONLY)
-            merged = decided.select(
-                *[F.when(F.col("_batch_wins"), F.col(f"c.{k}")).otherwise(F.col(f"s.{k}")).alias(k) for k in columns]
+            decided = joined.where(enters)
+            entered = decided.select(*[F.col(f"c.{k}").alias(k) for k in columns]).withColumn("_sign", F.lit(1))
+            displaced = (
+                decided.where(F.col("s.delivery_id").isNotNull())
+                .select(*[F.col(f"s.{k}").alias(k) for k in columns])
+                .withColumn("_sign", F.lit(-1))
             )
-            entered = decided.where("_batch_wins").select(*[F.col(f"c.{k}").alias(k) for k in columns])
-            displaced = decided.where(F.col("_batch_wins") & F.col("s.delivery_id").isNotNull()).select(
-                *[F.col(f"s.{k}").alias(k) for k in columns]
-            )
-        (
-            merged.select(*columns)
-            .write.bucketBy(buckets, "delivery_id")
-            .sortBy("delivery_id")
-            .mode("errorifexists")
-            .option("path", f"{base}/table")
-            .saveAsTable(self._table_name(version))
+            signed = entered.unionByName(displaced)
+        merged = (
+            self.grain()
+            .unionByName(reliability_grain_signed(signed))
+            .groupBy(*_GRAIN_KEYS)
+            .agg(F.sum("n").alias("n"))
+            .where(F.col("n") != 0)
         )
-        if self.track_counts:
-            signed = entered.withColumn("_sign", F.lit(1))
-            if displaced is not None:
-                signed = signed.unionByName(displaced.withColumn("_sign", F.lit(-1)))
-            merged_counts = (
-                self.grain()
-                .unionByName(reliability_grain_signed(signed))
-                .groupBy(*_GRAIN_KEYS)
-                .agg(F.sum("n").alias("n"))
-                .where(F.col("n") != 0)
-            )
-            merged_counts.write.mode("overwrite").parquet(f"{base}/grain")
-            if stored is not None:
-                decided.unpersist()
+        merged.write.mode("errorifexists").parquet(f"{self.root}/counts/{layer}")
 
-        record = self.spark.createDataFrame([(number, batch, version, buckets)], _COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/{number:010d}")
-        self._commits = [*self.commits(), {"commit": number, "batch": batch, "version": version, "buckets": buckets}]
-        return True
+    def compact(self) -> None:
+        """Fold the current layers into one base layer, committed on its own."""
+        latest = self._latest()
+        if latest is None or len(self.layers()) <= 1:
+            return
+        number = latest["commit"] + 1
+        base = f"{number:010d}-{uuid.uuid4().hex[:8]}"
+        self._write_layer(self._resolved(self.layers()), base)
+        self._commit(number, f"compaction@{number}", base, [base], latest.get("counts"))
 
 
 def reliability_grain_signed(rows: DataFrame) -> DataFrame:

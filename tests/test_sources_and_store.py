@@ -164,3 +164,23 @@ def test_bi_table_region_slice_reads_only_its_folder(spark, data_root, scratch):
         assert _sorted(sliced) == _sorted(clean.where(F.col("region") == region))
         plan = sliced._jdf.queryExecution().executedPlan().toString()
         assert "PartitionFilters: [isnotnull(region_part" in plan
+
+
+def test_store_layers_compact_and_keep_counts_exact(spark, scratch):
+    from parcelpulse.plans.batch_jobs import reliability_grain
+
+    raw = golden_raw(spark)
+    store = CleanTableStore(spark, f"{scratch}/layered", track_counts=True, buckets=4, max_layers=2)
+    # Batches out of source order, one line each for the first few.
+    for i, cond in enumerate(["source_line = 12 OR source_line = 3", "source_line < 3", "source_line BETWEEN 4 AND 8", "source_line > 8"]):
+        assert store.merge(raw.where(cond), f"part-{i}")
+    assert any(c["batch"].startswith("compaction@") for c in store.commits())
+    assert len(store.layers()) <= 2
+    assert _sorted(store.table()) == _sorted(cleaning.clean_deliveries(raw))
+    live = store.grain().groupBy().agg(F.sum("n")).first()[0]
+    assert live == 10
+    want = reliability_grain(cleaning.clean_deliveries(raw))
+    assert _sorted(store.grain().select(*want.columns)) == _sorted(want)
+    reopened = CleanTableStore(spark, f"{scratch}/layered", track_counts=True)
+    assert _sorted(reopened.table()) == _sorted(cleaning.clean_deliveries(raw))
+    assert not reopened.merge(raw.where("source_line > 8"), "part-3")
