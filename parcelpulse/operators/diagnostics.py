@@ -198,7 +198,7 @@ def share_of_total(clean: DataFrame, by: str = "region") -> DataFrame:
     """Each group's failures and their share of all failures; groups without failures are absent.
 
     The denominator is a window sum over the aggregated groups (one small partition of
-    group rows), which replaces the reference's scalar subquery and its second scan.
+    group rows) instead of a scalar subquery and a second scan of the table.
     """
     counts = filter_failed(clean).groupBy(by).agg(F.count(F.lit(1)).alias("failures"))
     return counts.select(by, "failures", ratio("failures", F.sum("failures").over(Window.partitionBy())).alias(
