@@ -117,72 +117,84 @@ def lead_time_by_carrier(clean: DataFrame) -> DataFrame:
     )
 
 
-def headline_from_counts(grain: DataFrame, min_support: int = DEFAULT_MIN_SUPPORT) -> DataFrame:
-    """The headline row from counts per (region, carrier, failure_reason_code).
-
-    `grain` has columns n, delivered, otif and failed (row counts). Windows over the
-    small grain attach each row's segment and reason totals; one global aggregate
-    then picks the worst qualifying segment and the top reason with `min_by` on an
-    explicit ordering key, so the plan is a single line and its input is read once.
-    """
-    seg, code, everything = (
-        Window.partitionBy("region", "carrier"),
-        Window.partitionBy("failure_reason_code"),
-        Window.partitionBy(),
-    )
-    framed = grain.select(
-        "*",
-        F.sum("n").over(seg).alias("_seg_total"),
-        F.sum("failed").over(seg).alias("_seg_failed"),
-        F.sum("failed").over(code).alias("_code_failed"),
-        F.sum("failed").over(everything).alias("_all_failed"),
-    ).withColumn("_seg_pct", pct("_seg_failed", "_seg_total"))
-    qualifies = F.col("_seg_total") >= min_support
+# The three levels the headline needs, as grouping sets: segments, reasons, total.
+_HEADLINE_SETS = [["region", "carrier"], ["failure_reason_code"], []]
+_HEADLINE_KEYS = ["region", "carrier", "failure_reason_code"]
+# grouping_id of each level (bits: region, carrier, failure_reason_code).
+_SEGMENT_LEVEL, _REASON_LEVEL, _TOTAL_LEVEL = 1, 6, 7
+
+
+def _fold_headline(levels: DataFrame, min_support: int) -> DataFrame:
+    """One row from the segment, reason and total levels (columns _gid, n, delivered,
+    otif, failed): overall rates, the worst qualifying segment and the top reason,
+    each picked with `min_by` on an explicit ordering key."""
+    gid = F.col("_gid")
+    segment = (gid == _SEGMENT_LEVEL) & (F.col("n") >= min_support)
+    seg_pct = pct("failed", "n")
     worst = F.min_by(
-        F.when(qualifies, F.struct("region", "carrier", "_seg_pct")),
-        F.when(qualifies, F.struct(-F.col("_seg_pct"), "region", "carrier")),
+        F.when(segment, F.struct("region", "carrier", seg_pct.alias("pct"))),
+        F.when(segment, F.struct(-seg_pct, "region", "carrier")),
     )
-    has_failures = F.col("_code_failed") > 0
+    reason = (gid == _REASON_LEVEL) & (F.col("failed") > 0)
     top = F.min_by(
-        F.when(has_failures, F.struct("failure_reason_code", pct("_code_failed", "_all_failed").alias("p"))),
+        F.when(reason, F.struct("failure_reason_code", F.col("failed").alias("count"))),
         F.when(
-            has_failures,
-            F.struct(-F.col("_code_failed"), F.col("failure_reason_code").isNull(), "failure_reason_code"),
+            reason, F.struct(-F.col("failed"), F.col("failure_reason_code").isNull(), "failure_reason_code")
         ),
     )
-    folded = framed.agg(
-        pct(F.sum("delivered"), F.sum("n")).alias("first_attempt_pct"),
-        pct(F.sum("otif"), F.sum("n")).alias("otif_pct"),
-        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total_records"),
+
+    def total(c: str) -> F.Column:
+        return F.sum(F.when(gid == _TOTAL_LEVEL, F.col(c)))
+
+    folded = levels.agg(
+        total("n").alias("_n"),
+        total("delivered").alias("_delivered"),
+        total("otif").alias("_otif"),
+        total("failed").alias("_failed"),
         worst.alias("_worst"),
         top.alias("_top"),
     )
     return folded.select(
-        "first_attempt_pct",
-        "otif_pct",
-        "total_records",
+        pct("_delivered", "_n").alias("first_attempt_pct"),
+        pct("_otif", "_n").alias("otif_pct"),
+        F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("total_records"),
         F.col("_worst.region").alias("worst_combo_region"),
         F.col("_worst.carrier").alias("worst_combo_carrier"),
-        F.col("_worst._seg_pct").alias("worst_combo_failure_rate"),
+        F.col("_worst.pct").alias("worst_combo_failure_rate"),
         # A top reason that is NULL stays NULL, like the other missing fields.
         F.col("_top.failure_reason_code").alias("top_failure_cause"),
-        F.col("_top.p").alias("top_failure_cause_pct"),
+        pct("_top.count", "_failed").alias("top_failure_cause_pct"),
+    )
+
+
+def headline_from_counts(counts: DataFrame, min_support: int = DEFAULT_MIN_SUPPORT) -> DataFrame:
+    """The headline row from pre-aggregated counts per (region, carrier, reason) with
+    columns n, delivered, otif and failed."""
+    levels = counts.groupingSets(_HEADLINE_SETS, *_HEADLINE_KEYS).agg(
+        F.grouping_id(*_HEADLINE_KEYS).alias("_gid"),
+        F.sum("n").alias("n"),
+        F.sum("delivered").alias("delivered"),
+        F.sum("otif").alias("otif"),
+        F.sum("failed").alias("failed"),
     )
+    return _fold_headline(levels, min_support)
 
 
 def headline_kpis(clean: DataFrame, min_support: int = DEFAULT_MIN_SUPPORT) -> DataFrame:
     """The one-row summary behind the dashboard cards, also for an empty table.
 
-    One aggregation at (region, carrier, reason) grain, then `headline_from_counts`.
+    One aggregation over grouping sets (segments, reasons, total) and one fold of
+    its few rows: the clean table is read once, with no join and no window.
     Fields with no source row are NULL.
     """
-    grain = clean.groupBy("region", "carrier", "failure_reason_code").agg(
+    levels = clean.groupingSets(_HEADLINE_SETS, *_HEADLINE_KEYS).agg(
+        F.grouping_id(*_HEADLINE_KEYS).alias("_gid"),
         F.count(F.lit(1)).alias("n"),
         count_where(is_delivered()).alias("delivered"),
         count_where(is_otif()).alias("otif"),
         count_where(is_failed()).alias("failed"),
     )
-    return headline_from_counts(grain, min_support)
+    return _fold_headline(levels, min_support)
 
 
 def status_distribution(clean: DataFrame) -> DataFrame:
