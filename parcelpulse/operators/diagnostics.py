@@ -306,3 +306,35 @@ def weekly_failure_trend(clean: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("deliveries"), count_where(is_failed()).alias("failures")
     )
     return counts.select("ship_week", "deliveries", "failures", pct("failures", "deliveries").alias("failure_rate_pct"))
+
+
+def lead_time_percentiles(clean: DataFrame, percents: tuple[int, ...] = (50, 90)) -> DataFrame:
+    """Exact lead-time percentiles per carrier: for each percent p, the smallest lead
+    time whose cumulative share of the carrier's deliveries with a lead time reaches p.
+
+    Lead times are whole days, so the distribution is first counted per (carrier, days)
+    with a partial aggregation. The running sums then run over that histogram, whose
+    size is bounded by the number of distinct day values, not the number of rows, so
+    no carrier's detail rows are ever gathered into one task, however large it is.
+    Carriers whose delivered rows all lack a date keep n_deliveries 0 and NULL
+    percentiles.
+    """
+    days = lead_time_days()
+    hist = filter_delivered(clean).groupBy("carrier", days.alias("days")).agg(F.count(F.lit(1)).alias("rows"))
+    counted = F.when(F.col("days").isNotNull(), F.col("rows")).otherwise(F.lit(0))
+    by_carrier = Window.partitionBy("carrier")
+    running = by_carrier.orderBy(F.col("days").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    cumulative = hist.select(
+        "carrier",
+        "days",
+        F.sum(counted).over(running).alias("at_or_below"),
+        F.sum(counted).over(by_carrier).alias("n"),
+    )
+    names = {50: "median_lead_time_days"}
+    reached = [
+        F.min(F.when(F.col("days").isNotNull() & (F.col("at_or_below") * 100 >= F.col("n") * p), F.col("days"))).alias(
+            names.get(p, f"p{p}_lead_time_days")
+        )
+        for p in percents
+    ]
+    return cumulative.groupBy("carrier").agg(F.max("n").alias("n_deliveries"), *reached)

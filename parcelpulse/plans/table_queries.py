@@ -210,6 +210,10 @@ def weekly_failure_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.weekly_failure_trend(clean_from(spark, data_dir))
 
 
+def lead_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.lead_time_percentiles(clean_from(spark, data_dir))
+
+
 def failure_cost_by_cause_and_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return costs.failure_cost_by_cause_and_segment(
         clean_from(spark, data_dir), read_table(spark, data_dir, "failure_costs")

@@ -57,3 +57,63 @@ def test_slice_of_no_region_is_all_rows(spark, data_root):
     cards = tuple(measures.kpi_cards(clean).first())
     assert tuple(measures.slice_by_region(clean, []).first()) == cards
     assert tuple(measures.slice_by_region(clean, every).first()) == cards
+
+
+def _nearest_rank(values, percent):
+    ordered = sorted(values)
+    for i, v in enumerate(ordered, start=1):
+        if 100 * i >= percent * len(ordered):
+            return v
+    return None
+
+
+def test_lead_time_percentiles_match_brute_force(spark):
+    import datetime as dt
+
+    day = dt.date(2024, 1, 1)
+
+    def row(carrier, status, ship, actual):
+        return (
+            carrier,
+            status,
+            None if ship is None else day + dt.timedelta(days=ship),
+            None if actual is None else day + dt.timedelta(days=actual),
+        )
+
+    rows = (
+        # ties, an odd count, and a row failed at the first attempt that must not count
+        [row("A", "Delivered", 0, d) for d in (3, 1, 2, 2, 9)]
+        + [row("A", "Failed - Address", 0, 50)]
+        # an even count (lower median) and a late delivery with a missing ship date
+        + [row("B", "Delivered - Late", 0, d) for d in (4, 1, 7, 2)]
+        + [row("B", "Delivered", None, 5)]
+        # a carrier whose delivered rows all lack a date
+        + [row("C", "Delivered", 1, None), row("C", "Delivered", None, None)]
+        # a single delivery, and a NULL carrier
+        + [row("D", "Delivered", 2, 2), row(None, "Delivered", 0, 6)]
+    )
+    clean = spark.createDataFrame(
+        rows, "carrier string, delivery_status string, ship_date date, actual_delivery_date date"
+    )
+    got = {r.carrier: tuple(r)[1:] for r in diagnostics.lead_time_percentiles(clean).collect()}
+
+    want = {}
+    for carrier in {r[0] for r in rows}:
+        leads = [
+            (a - s).days
+            for c, st, s, a in rows
+            if c == carrier and st in ("Delivered", "Delivered - Late") and s is not None and a is not None
+        ]
+        want[carrier] = (len(leads), _nearest_rank(leads, 50), _nearest_rank(leads, 90))
+    assert got == want
+    assert got["A"] == (5, 2, 9) and got["B"] == (4, 2, 7) and got["C"] == (0, None, None)
+
+
+def test_lead_time_percentiles_ordered_and_counted(spark, data_root):
+    clean = cleaning.clean_deliveries(read_export(spark, f"{data_root}/sf0.001"))
+    pct = {r.carrier: r for r in diagnostics.lead_time_percentiles(clean).collect()}
+    summary = {r.carrier: r.n_deliveries for r in diagnostics.lead_time_by_carrier(clean).collect()}
+    assert {c: r.n_deliveries for c, r in pct.items()} == summary
+    for r in pct.values():
+        if r.n_deliveries:
+            assert r.median_lead_time_days <= r.p90_lead_time_days

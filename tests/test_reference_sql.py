@@ -66,6 +66,7 @@ REPORTS = {
     "roi_by_scenario": tq.roi_by_scenario,
     "late_delivery_by_carrier": tq.late_delivery_by_carrier,
     "weekly_failure_trend": tq.weekly_failure_trend,
+    "lead_time_percentiles": tq.lead_time_percentiles,
     "failure_cost_by_cause_and_segment": tq.failure_cost_by_cause_and_segment,
     "raw_export_as_text": tq.raw_export_as_text,
     "export_bi_table": tq.export_bi_table,
