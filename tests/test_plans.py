@@ -36,3 +36,14 @@ def test_clean_table_has_one_shuffle(spark, data_root):
 def test_region_filter_reaches_scan(spark, data_root):
     clean = spark.read.parquet(f"{data_root}/sf0.001/delivery_export.parquet").where("region = 'Gulf Shore'")
     assert "EqualTo(region,Gulf Shore)" in _plan(clean)
+
+
+def test_percentiles_shuffle_the_histogram_not_the_rows(spark, data_root):
+    raw = read_export(spark, f"{data_root}/sf0.001")
+    plan = _plan(diagnostics.lead_time_percentiles(cleaning.clean_deliveries(raw)))
+    # The id shuffle, the (carrier, days) count shuffle after a partial count, and the
+    # carrier shuffle of that histogram; the final aggregation reuses the last one.
+    assert plan.count("Exchange hashpartitioning") == 3
+    assert "partial_count(1)" in plan
+    assert "percentile" not in plan.lower()
+    assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
