@@ -98,3 +98,11 @@ def judge_quality(docs: DataFrame, keep: list[str], text: str = "text") -> DataF
         .withColumn("posterior", 1 / (1 + F.exp(-odds)))
         .withColumn("kept", ~F.col("base_failed") & (F.col("posterior") >= 0.5))
     )
+
+
+def drop_rejected(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
+    """The rows of `docs`, unchanged, that `judge_quality` keeps."""
+    version = F.xxhash64(F.col(f"`{text}`"))
+    judged = judge_quality(docs.withColumn("text_version", version), [key, "text_version"], text)
+    gone = judged.where("NOT kept").select(F.col(key).alias("gone_key"), "text_version").distinct()
+    return docs.join(gone, docs[key].eqNullSafe(F.col("gone_key")) & (version == F.col("text_version")), "left_anti")

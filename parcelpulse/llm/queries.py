@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from parcelpulse.llm import mixing, quality_classifier, quality_rules
+from parcelpulse.llm import decontamination, jaccard_join, line_dedup, mixing, quality_classifier, quality_rules
 from parcelpulse.sources import read_table
 
 
@@ -29,3 +29,19 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each document is drawn when sources are mixed to weights 5, 2, 1, repeating."""
     drawn = mixing.draw_mixture(read_table(spark, data_dir, "documents"), weights=(5, 2, 1), key="doc_id")
     return drawn.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold most of a benchmark item, in one piece or reordered, with the item."""
+    found = decontamination.contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", F.col("item").alias("item_id"), "covered", "n_tiles", "n_items")
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document, without the line passages that an earlier one holds too."""
+    return line_dedup.drop_repeated_chunks(read_table(spark, data_dir, "documents"), "doc_id")
+
+
+def similar_document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates and the number of documents similar to it."""
+    return jaccard_join.similar_documents(read_table(spark, data_dir, "documents")).select("doc_id", F.col("class").alias("class_id"), "n_links")

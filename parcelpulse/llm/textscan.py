@@ -25,7 +25,7 @@ _powers = np.ones(1, np.uint64)
 _inverses = np.ones(1, np.uint64)
 
 
-def blocks(batches, column: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+def blocks(batches, column: str, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """(rows, bytes, offsets) for consecutive rows; a NULL text has no bytes."""
     for batch in batches:
         texts = batch.column(column).cast(pa.large_binary()).fill_null(b"")
@@ -36,7 +36,7 @@ def blocks(batches, column: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray, n
         data = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
         first = 0
         while first < len(texts):
-            last = int(np.searchsorted(offsets, offsets[first] + BLOCK_BYTES, "right")) - 1
+            last = int(np.searchsorted(offsets, offsets[first] + block_bytes, "right")) - 1
             last = min(max(last, first + 1), len(texts))
             begin, end = offsets[first], offsets[last]
             yield batch.slice(first, last - first), data[begin:end], offsets[first : last + 1] - begin
