@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from parcelpulse.llm import decontamination, jaccard_join, line_dedup, mixing, quality_classifier, quality_rules
+from parcelpulse.llm import decontamination, html_text, jaccard_join, line_dedup, mixing, personal_data, quality_classifier, quality_rules, substring_dedup
 from parcelpulse.sources import read_table
 
 
@@ -45,3 +45,19 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
 def similar_document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates and the number of documents similar to it."""
     return jaccard_join.similar_documents(read_table(spark, data_dir, "documents")).select("doc_id", F.col("class").alias("class_id"), "n_links")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data or words that reveal it."""
+    return personal_data.personal_data(read_table(spark, data_dir, "documents")).drop("version")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visible text of every page."""
+    return html_text.extract_text(read_table(spark, data_dir, "pages").select("page_id", "html"))
+
+
+def documents_without_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when all 200-byte strings that occur twice go, and a digest of the rest."""
+    cut = substring_dedup.drop_repeated_strings(read_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
