@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from parcelpulse.llm import decontamination, html_text, jaccard_join, line_dedup, mixing, personal_data, quality_classifier, quality_rules, substring_dedup
+from parcelpulse.llm import decontamination, html_text, jaccard_join, line_dedup, mixing, personal_data, quality_classifier, quality_rules, substring_dedup, web_archive
+from parcelpulse.plans.workspace import run_dir
 from parcelpulse.sources import read_table
 
 
@@ -61,3 +62,14 @@ def documents_without_repeated_strings(spark: SparkSession, data_dir: str) -> Da
     """What each document loses when all 200-byte strings that occur twice go, and a digest of the rest."""
     cut = substring_dedup.drop_repeated_strings(read_table(spark, data_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written to web archives and read back, in the order of the archives' common index."""
+    path = run_dir(spark, "corpus/archives")
+    web_archive.write_archives(read_table(spark, data_dir, "pages"), path, F.lit("2024-01-01T00:00:00Z"))
+    found = web_archive.capture_index(spark, path)
+    key = lambda column: web_archive.record_key(column).cast("bigint")
+    return found.select(
+        key("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", key("refers_to").alias("refers_to"), "url_key", "captured_at"
+    )
