@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from parcelpulse.llm import textscan as ts
 from parcelpulse.llm.hash_filter import HashFilter
-from parcelpulse.llm.scans import scan_texts
+from parcelpulse.llm.scans import marked, scan_texts
 from parcelpulse.llm.staging import stage
 
 #: Tokens of the shortest run that counts as shared.
@@ -137,6 +137,4 @@ def contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: s
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", item_key: str = "item_id", item_text: str = "text") -> DataFrame:
     """The rows of `docs`, unchanged, that `contaminated` doesn't name. Rows with a NULL text stay."""
-    found = contaminated(docs, items, key, text, item_key, item_text).select(F.col(key).alias("found_key"), "version")
-    same = docs[key].eqNullSafe(F.col("found_key")) & (F.xxhash64(docs[text]) == F.col("version"))
-    return docs.join(found, same, "left_anti")
+    return marked(docs, contaminated(docs, items, key, text, item_key, item_text), key, text, "left_anti")

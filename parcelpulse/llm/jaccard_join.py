@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from parcelpulse.llm import textscan as ts
 from parcelpulse.llm.components import components
-from parcelpulse.llm.scans import scan_texts
+from parcelpulse.llm.scans import marked, scan_texts
 from parcelpulse.llm.staging import stage
 
 WORDS = 5
@@ -239,6 +239,4 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
 
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of `docs`, unchanged, without those similar to a row of smaller key in their class."""
-    found = similar_documents(docs, key, text).select(F.col(key).alias("found_key"), "version", "class").where("found_key != class")
-    same = (docs[key] == F.col("found_key")) & F.xxhash64(docs[text]).eqNullSafe(F.col("version"))
-    return docs.join(found, same, "left_anti")
+    return marked(docs, similar_documents(docs, key, text).where(F.col(key) != F.col("class")), key, text, "left_anti")

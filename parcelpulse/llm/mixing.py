@@ -45,12 +45,12 @@ def share_out(sizes: np.ndarray, weights: np.ndarray, most: float) -> np.ndarray
 def fill(words: np.ndarray, target: float, order: np.ndarray) -> np.ndarray:
     """Blocks, taken in `order` while they fit, whose words come as near to the target as the last one allows."""
     chosen, left = [], target
-    for block in order:
+    for block in order if target > 0 else []:
         if words[block] <= left:
             chosen.append(block)
             left -= words[block]
     rest = np.setdiff1d(order, chosen)
-    if len(rest):
+    if len(rest) and left > 0:
         nearest = rest[np.argmin(np.abs(words[rest] - left))]
         if abs(words[nearest] - left) < left:
             chosen.append(nearest)
@@ -123,12 +123,12 @@ def draw_mixture(docs: DataFrame, weights: Sequence[float], key: str, source: st
 
 
 def mix(docs: DataFrame, weights: Sequence[float], key: str, source: str = "source", text: str = "text", seed: int = 0) -> DataFrame:
-    """The mixed corpus: the rows of `docs`, repeated as drawn, with their `shard`, in random order within each.
+    """The mixed corpus: the rows of `docs`, repeated as drawn, with their `shard` (in place of any column of that name), in random order within each.
 
     `draw_mixture` says how much of each source is drawn. Keys must be unique; rows with a NULL key are drawn as one.
     """
     drawn = draw_mixture(docs, weights, key, source, text, seed=seed)
-    drawn = drawn.where(F.size("shards") > 0).select(F.col(key).alias("drawn_key"), "shards").dropDuplicates(["drawn_key"])
-    mixed = docs.join(drawn, docs[key].eqNullSafe(F.col("drawn_key"))).drop("drawn_key")
-    mixed = mixed.withColumn("shard", F.explode("shards")).drop("shards")
+    drawn = drawn.where(F.size("shards") > 0).select(key, "shards").dropDuplicates([key])
+    kept = [docs[c] for c in docs.columns if c != "shard"]
+    mixed = docs.join(drawn, docs[key].eqNullSafe(drawn[key])).select(*kept, F.explode(drawn["shards"]).alias("shard"))
     return mixed.repartition("shard").sortWithinPartitions("shard", F.xxhash64(F.lit(seed + 1), key))

@@ -15,7 +15,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from parcelpulse.llm import textscan as ts
 from parcelpulse.llm.hash_filter import HashFilter
-from parcelpulse.llm.scans import scan_texts
+from parcelpulse.llm.scans import marked, scan_texts
 from parcelpulse.llm.staging import stage
 
 #: A word is masked if it carries so much of a value's information.
@@ -116,9 +118,11 @@ def find_values(docs: DataFrame, key: str, text: str) -> DataFrame:
                     counts.append([len(found[kind]) for kind in KINDS])
                     spans.append(",".join(f"{kind}:{a}:{b}" for kind in KINDS for a, b in found[kind]))
                     taken = sorted(s for kind in KINDS for s in found[kind])
+                    begins, reach = [a for a, _ in taken], list(accumulate((b for _, b in taken), max))
                     for a, b in taken:
                         for word in words_beside(text, a, b):
-                            if not any(c < word.end() and word.start() < d for c, d in taken):
+                            before = bisect_left(begins, word.end())
+                            if not before or reach[before - 1] <= word.start():
                                 owner.append(i)
                                 values.append(text[a:b].lower())
                                 terms.append(word[0].lower())
@@ -181,15 +185,14 @@ def personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
 
 def mask(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """`docs` with each span of `personal_data` replaced by its kind in square brackets; other columns stay."""
-    found = personal_data(docs, key, text).where("spans != ''").select(F.col(key).alias("found_key"), "version", "spans").distinct()
-    same = docs[key].eqNullSafe(F.col("found_key")) & (F.xxhash64(docs[text]) == F.col("version"))
-    rows = docs.join(found, same, "left")
+    found = personal_data(docs, key, text).where("spans != ''").select(key, "version", "spans").distinct()
+    rows = marked(docs, found, key, text, "left")
 
     @F.pandas_udf("string")
     def masked(texts, spans):
         return type(texts)([_masked(t, s) for t, s in zip(texts, spans)], dtype=object)
 
-    return rows.select(*[masked(docs[text], "spans").alias(c) if c == text else docs[c] for c in docs.columns])
+    return rows.select(*[masked(docs[text], found["spans"]).alias(c) if c == text else docs[c] for c in docs.columns])
 
 
 def _masked(text: str | None, spans: str | None) -> str | None:

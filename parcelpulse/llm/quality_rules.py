@@ -13,6 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import Column, DataFrame, functions as F
 
+from parcelpulse.llm.scans import marked
 from parcelpulse.llm.staging import stage
 from parcelpulse.llm.statistics import text_counts
 
@@ -102,7 +103,5 @@ def judge_quality(docs: DataFrame, keep: list[str], text: str = "text") -> DataF
 
 def drop_rejected(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """The rows of `docs`, unchanged, that `judge_quality` keeps."""
-    version = F.xxhash64(F.col(f"`{text}`"))
-    judged = judge_quality(docs.withColumn("text_version", version), [key, "text_version"], text)
-    gone = judged.where("NOT kept").select(F.col(key).alias("gone_key"), "text_version").distinct()
-    return docs.join(gone, docs[key].eqNullSafe(F.col("gone_key")) & (version == F.col("text_version")), "left_anti")
+    rows = docs.select(F.col(f"`{key}`").alias(key), F.xxhash64(f"`{text}`").alias("version"), F.col(f"`{text}`").alias(text))
+    return marked(docs, judge_quality(rows, [key, "version"], text).where("NOT kept"), key, text, "left_anti")

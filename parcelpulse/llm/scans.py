@@ -30,3 +30,12 @@ def scan_texts(docs: DataFrame, keep: list[str], text: str, made: dict[str, str]
             yield pa.RecordBatch.from_arrays(columns, schema.names)
 
     return rows.mapInArrow(run, schema).withColumnsRenamed({f"keep{i}": c for i, c in enumerate(keep)})
+
+
+def marked(docs: DataFrame, marks: DataFrame, key: str, text: str, how: str) -> DataFrame:
+    """`docs` joined with `marks` on `key` and the hash of `text` that marks call `version`.
+
+    Columns of `docs` may have any names; those of `marks` are best taken from it.
+    """
+    same = docs[key].eqNullSafe(marks[key]) & F.xxhash64(docs[text]).eqNullSafe(marks["version"])
+    return docs.join(marks, same, how)
