@@ -28,7 +28,6 @@ from parcelpulse.llm.staging import stage
 LENGTH = 200
 ANCHOR = 100
 _REACH = LENGTH - ANCHOR + 1
-_NONE = np.uint64(2**64 - 1)
 
 
 def _slide(values: np.ndarray, width: int, choose) -> np.ndarray:
@@ -48,8 +47,7 @@ class Stretches:
         self.first = self.last = self.anchor = self.places = self.values = np.zeros(0, np.int64)
         if n <= 0:
             return
-        at = np.arange(len(data) - ANCHOR + 1)
-        grams = self.hasher.spans(at, at + ANCHOR)
+        grams = self.hasher.every(ANCHOR)
         least = _slide(grams, _REACH, np.minimum)
         inside = np.zeros(n + 1, np.int32)  # strings that end within their text
         ends = np.maximum(offsets[1:] - LENGTH + 1, offsets[:-1])
@@ -84,13 +82,16 @@ class Stretches:
         return {"row": row, "begin": first - self.offsets[row], "n": last - first + 1, "stretch": self.hasher.spans(first, last + LENGTH).view(np.int64)}
 
 
-def _place(version: np.ndarray, begin: np.ndarray) -> np.ndarray:
-    with np.errstate(over="ignore"):
-        return ts.mix(version.view(np.uint64) + begin.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)).view(np.int64)
+def _place(row_id, begin):
+    """A number for a place in the corpus, alike for columns and for arrays. Its high bits, which filters use, tell places apart."""
+    if isinstance(row_id, str):
+        return F.col(row_id).bitwiseXOR(F.shiftleft(F.col(begin).cast("bigint"), 38))
+    return row_id ^ (begin.astype(np.int64) << 38)
 
 
 def repeated_spans(rows: DataFrame) -> DataFrame:
     """`key`, `version`, `begin`, `end` of byte spans that together are all that repeats. `rows`: key, version, text."""
+    rows = rows.withColumn("row_id", F.xxhash64("key", "version"))
 
     def anchors(data, offsets):
         found = Stretches(data, offsets)
@@ -106,47 +107,57 @@ def repeated_spans(rows: DataFrame) -> DataFrame:
         return found.describe(chosen) | {"anchor": found.anchor[chosen].view(np.int64), "doubled": doubled[chosen]}
 
     made = {"begin": "int", "n": "int", "stretch": "bigint", "anchor": "bigint", "doubled": "boolean"}
-    all_stretches = stage(scan_texts(rows, ["key", "version"], "text", made, stretches), "repeat_stretches")
+    all_stretches = stage(scan_texts(rows, ["key", "version", "row_id"], "text", made, stretches), "repeat_stretches")
 
+    # One place for each different stretch stands for all of them.
     kinds = all_stretches.groupBy("stretch").agg(
-        F.count("*").alias("times"), F.first("anchor").alias("anchor"), F.first("doubled").alias("doubled"), F.min(F.struct("version", "begin")).alias("sample")
+        F.count("*").alias("times"), F.min("anchor").alias("anchor"), F.max("doubled").alias("doubled"), F.min(_place("row_id", "begin")).alias("place")
     )
     kinds = stage(kinds, "repeat_kinds")
     several = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.max("doubled").alias("any_doubled")).where("kinds > 1 OR any_doubled")
-    samples = kinds.join(several, "anchor").select("sample.*")
-
-    def places(batches):
+    sampled = HashFilter(kinds.join(several, "anchor").select("place"), "place")
+
+    def strings(wanted=None):
+        """The hash of every string of the sampled stretches; with `wanted`, only of those, and where they are."""
+
+        def scan(batches):
+            for batch, data, offsets in ts.blocks(batches, "text"):
+                found = Stretches(data, offsets)
+                if not len(found.first):
+                    continue
+                about = found.describe(np.arange(len(found.first)))
+                places = _place(batch.column("row_id").to_numpy()[about["row"]], about["begin"])
+                chosen = np.flatnonzero(shared.may_hold(found.anchor) & sampled.may_hold(places))
+                n = about["n"][chosen]
+                offset = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+                at = np.repeat(found.first[chosen], n) + offset
+                columns = [found.hasher.spans(at, at + LENGTH).view(np.int64)]
+                if wanted:
+                    held = wanted.may_hold(columns[0])
+                    columns = [c[held] for c in (*columns, np.repeat(about["stretch"][chosen], n), offset.astype(np.int32))]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["string", "stretch", "offset"][: len(columns)])
+
+        schema = "string bigint, stretch bigint, offset int" if wanted else "string bigint"
+        return rows.select("row_id", "text").mapInArrow(scan, schema)
+
+    again = stage(strings().groupBy("string").count().where("count > 1").select("string"), "repeat_strings")
+    inner = strings(HashFilter(again, "string")).join(again, "string").groupBy("stretch").agg(F.collect_set("offset").alias("offsets"))
+
+    def in_runs(batches):
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array(_place(batch.column("version").to_numpy(), batch.column("begin").to_numpy()))], ["place"])
-
-    sampled = HashFilter(samples.mapInArrow(places, "place bigint"), "place")
-
-    def strings(batches):
-        for batch, data, offsets in ts.blocks(batches, "text"):
-            found = Stretches(data, offsets)
-            if not len(found.first):
-                continue
-            about = found.describe(np.arange(len(found.first)))
-            version = batch.column("version").to_numpy()[about["row"]]
-            chosen = np.flatnonzero(shared.may_hold(found.anchor) & sampled.may_hold(_place(version, about["begin"])))
-            n = about["n"][chosen]
-            offset = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-            at = np.repeat(found.first[chosen], n) + offset
-            hashes = found.hasher.spans(at, at + LENGTH).view(np.int64)
-            columns = [pa.array(hashes), pa.array(np.repeat(about["stretch"][chosen], n)), pa.array(offset.astype(np.int32))]
-            yield pa.RecordBatch.from_arrays(columns, ["string", "stretch", "offset"])
-
-    # Copies of the sampled text give the same rows again; they count once.
-    single = stage(rows.select("version", "text").mapInArrow(strings, "string bigint, stretch bigint, offset int").distinct(), "repeat_strings")
-    again = single.groupBy("string").count().where("count > 1").select("string")
-    inner = single.join(again, "string").groupBy("stretch").agg(F.collect_list("offset").alias("offsets"))
-
-    whole = F.array(F.struct(F.col("begin"), (F.col("begin") + F.col("n") + LENGTH - 1).alias("end")))
-    parts = F.transform("offsets", lambda o: F.struct((F.col("begin") + o).alias("begin"), (F.col("begin") + o + LENGTH).alias("end")))
-    kinds = kinds.select("stretch", "times").join(inner, "stretch", "left").where("times > 1 OR offsets IS NOT NULL")
-    kinds = kinds.withColumn("offsets", F.when(F.col("times") == 1, F.col("offsets")))
-    found = all_stretches.join(kinds, "stretch")
-    return found.select("key", "version", F.inline(F.when(F.col("times") > 1, whole).otherwise(parts)))
+            runs = []
+            for offsets in batch.column("offsets"):
+                at = np.sort(offsets.values.to_numpy())
+                new = np.flatnonzero(np.diff(at, prepend=-2) > 1)
+                runs.append([{"begin": a, "end": b} for a, b in zip(at[new].tolist(), at[np.append(new[1:], len(at)) - 1].tolist())])
+            yield pa.RecordBatch.from_arrays([batch.column("stretch"), pa.array(runs, run_type)], ["stretch", "runs"])
+
+    run_type = pa.list_(pa.struct([("begin", pa.int32()), ("end", pa.int32())]))
+    inner = inner.mapInArrow(in_runs, "stretch bigint, runs array<struct<begin: int, end: int>>")
+    kinds = kinds.select("stretch", "times").join(inner, "stretch", "left").where("times > 1 OR runs IS NOT NULL")
+    whole = F.array(F.struct(F.lit(0).alias("begin"), (F.col("n") - 1).alias("end")))
+    found = all_stretches.join(kinds, "stretch").select("key", "version", F.col("begin").alias("at"), F.inline(F.when(F.col("times") > 1, whole).otherwise(F.col("runs"))))
+    return found.select("key", "version", (F.col("at") + F.col("begin")).alias("begin"), (F.col("at") + F.col("end") + LENGTH).alias("end"))
 
 
 def merge_spans(spans: np.ndarray) -> np.ndarray:

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are scanned in blocks of about this many bytes, which bounds a task's memory.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 WHITE_SPACE = np.zeros(256, bool)
 WHITE_SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -102,6 +102,14 @@ class Hasher:
         with np.errstate(over="ignore"):
             return mix((self.sums[ends] - self.sums[starts]) * _inverses[starts] + (ends - starts).astype(np.uint64))
 
+    def every(self, length: int) -> np.ndarray:
+        """The hash of `spans` for every span of this length, by its start."""
+        with np.errstate(over="ignore"):
+            hashes = self.sums[length:] - self.sums[:-length]
+            hashes *= _inverses[: len(hashes)]
+            hashes += np.uint64(length)
+            return mix(hashes)
+
 
 def shingles(hashes: np.ndarray, rows: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash and first word's index of every run of `n` words within one row."""
