@@ -10,11 +10,12 @@ from .text import _col, trim_spaces
 # The export's date spellings: (name, whole-text shape, Spark pattern).
 # Month-first slashes (10/03/2025 or 1/5/2026), ISO (2025-10-03) and day-month-name
 # (03-Oct-2025, month name in any case). The shape check rejects anything the
-# pattern parser would stretch, such as three-digit months.
+# pattern parser would stretch, such as three-digit months, and the year 0, which the
+# calendar doesn't have.
 DATE_FORMATS = [
-    ("mdy", "^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$", "M/d/yyyy"),
-    ("iso", "^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$", "yyyy-M-d"),
-    ("dmy", "^[0-9]{1,2}-[A-Za-z]{3}-[0-9]{4}$", "d-MMM-yyyy"),
+    ("mdy", "^[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\\z", "M/d/yyyy"),
+    ("iso", "^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\\z", "yyyy-M-d"),
+    ("dmy", "^[0-9]{1,2}-[A-Za-z]{3}-(?!0000)[0-9]{4}\\z", "d-MMM-yyyy"),
 ]
 
 

@@ -31,7 +31,7 @@ def digits_as(c: Column | str, type_name: str = "bigint", max_digits: int | None
     """
     t = trim_spaces(c)
     width = "+" if max_digits is None else "{1,%d}" % max_digits
-    return F.when(t.rlike("^[0-9]%s$" % width), t.try_cast(type_name))
+    return F.when(t.rlike("^[0-9]%s\\z" % width), t.try_cast(type_name))
 
 
 def usable_id(c: Column | str = "delivery_id") -> Column:
@@ -56,7 +56,8 @@ def squeeze_spaces(c: Column | str) -> Column:
 
 # Labels that cleaning leaves unchanged, recognised by one regex: ASCII words that are
 # one capital and lower-case letters, separated by one space, a hyphen or " - ".
-_CANONICAL_ASCII = "^[A-Z][a-z]*(?:(?: |-| - )[A-Z][a-z]*)*$"
+# The repeats are possessive, so a label of any length is matched without recursion.
+_CANONICAL_ASCII = "^[A-Z][a-z]*+(?:(?: |-| - )[A-Z][a-z]*+)*+\\z"
 
 
 def clean_label(c: Column | str) -> Column:
@@ -93,7 +94,7 @@ def clean_label_or_unknown(c: Column | str) -> Column:
 # around the letters u-n-k-n-o-w-n in any case, control characters between them.
 _UNKNOWN_OR_BLANK = (
     "(?iu)^[\\x00-\\x20]*"
-    "(?:u[\\x00-\\x1F]*n[\\x00-\\x1F]*k[\\x00-\\x1F]*n[\\x00-\\x1F]*o[\\x00-\\x1F]*w[\\x00-\\x1F]*n[\\x00-\\x20]*)?$"
+    "(?:u[\\x00-\\x1F]*n[\\x00-\\x1F]*k[\\x00-\\x1F]*n[\\x00-\\x1F]*o[\\x00-\\x1F]*w[\\x00-\\x1F]*n[\\x00-\\x20]*)?\\z"
 )
 
 
@@ -109,7 +110,7 @@ def is_unknown_label(c: Column | str) -> Column:
 def is_blank_label(c: Column | str) -> Column:
     """True when cleaning would leave nothing: NULL, or only spaces and control characters."""
     x = _col(c)
-    return x.isNull() | x.rlike("^[\\x00-\\x20]*$")
+    return x.isNull() | x.rlike("^[\\x00-\\x20]*\\z")
 
 
 def trimmed_or_null(c: Column | str) -> Column:

@@ -260,11 +260,15 @@ def reliability_grain_signed(rows: DataFrame) -> DataFrame:
     ).agg(F.sum("_sign").cast("long").alias("n"))
 
 
-def extraction_days(raw: DataFrame) -> list[date]:
-    """The UTC calendar dates of extracted_at present in the lines, in order (one small
-    aggregate: a few hundred dates)."""
-    days = raw.select(F.to_date(utc_wall_clock("extracted_at")).alias("d")).distinct().orderBy("d").collect()
-    return [r["d"] for r in days]
+def extraction_days(raw: DataFrame) -> dict[date, str]:
+    """The UTC calendar dates of extracted_at in the lines, in order, each with the name of
+    what it holds: the date, its number of lines and a digest of its files.
+
+    One small aggregate: a few hundred dates.
+    """
+    days = raw.groupBy(F.to_date(utc_wall_clock("extracted_at")).alias("d"), "source_file").agg(F.count("*").alias("n"))
+    days = days.groupBy("d").agg(F.sum("n").alias("n"), F.bit_xor(F.xxhash64("source_file", "n")).alias("files"))
+    return {r["d"]: f"day={r['d'].isoformat()}/{r['n']}-{r['files'] % 2**64:016x}" for r in days.orderBy("d").collect()}
 
 
 def _day_range(day: date) -> F.Column:
@@ -286,7 +290,9 @@ def merge_by_extraction_day(
 ) -> CleanTableStore:
     """Merge the export into the store by UTC extraction day, in date order.
 
-    Days already committed are skipped, so after a stop the same call resumes. A
+    Days already committed with the same files are skipped, so after a stop the same call
+    resumes; a day that has gained files since is merged again, which changes nothing but
+    what the new lines change. A
     daily job commits one day at a time; a backfill may group up to
     `days_per_commit` consecutive days into one pass and one atomic commit whose
     record names every day it holds. The merge decides by source order, so the
@@ -294,9 +300,10 @@ def merge_by_extraction_day(
     """
     store = CleanTableStore(spark, root, track_counts=False)
     done = {d for key in store.committed_batches() for d in key.split(",")}
-    pending = [d for d in extraction_days(raw) if f"day={d.isoformat()}" not in done]
+    names = extraction_days(raw)
+    pending = [d for d, name in names.items() if name not in done]
     for i in range(0, len(pending), days_per_commit):
         group = pending[i : i + days_per_commit]
         lines = raw.where(reduce(lambda a, b: a | b, [_day_range(d) for d in group]))
-        store.merge(lines, ",".join(f"day={d.isoformat()}" for d in group))
+        store.merge(lines, ",".join(names[d] for d in group))
     return store

@@ -76,7 +76,10 @@ def validate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.quarantine_bad_rows(read_export(spark, data_dir))
+    """Write the lines that cleaning cannot use or trust to a table of their own, and return it."""
+    out = run_dir(spark, "quarantine")
+    quality.quarantine_bad_rows(read_export(spark, data_dir)).write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def export_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:

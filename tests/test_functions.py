@@ -129,3 +129,17 @@ def test_usable_id(spark, raw, want):
 @pytest.mark.parametrize("status,want", [("FAILED - WRONG ADDRESS", True), ("Failed - Damaged", True), ("Unknown", False), ("Delivered", False)])
 def test_failed_predicate_ignores_case(spark, status, want):
     assert _one(spark, is_failed("s"), "s string", status) is want
+
+
+def test_rules_look_at_the_whole_text(spark):
+    from parcelpulse.functions import dates, text
+
+    rows = spark.createDataFrame([("West\n", "123\n", "0000-01-01"), ("Ab" + "c" * 60_000, "12", "2025-1-2\n"), ("\u0085", "1", "1/2/0000")], "label string, id string, day string")
+    found = rows.select(
+        text.clean_label("label").alias("label"), text.usable_id("id").alias("id"),
+        dates.parse_mixed_date("day").alias("day"), text.is_unknown_label("label").alias("unknown"),
+    ).collect()
+    assert [r.label for r in found] == ["West", "Ab" + "c" * 60_000, "\u0085"]
+    assert [r.id for r in found] == [None, 12, 1]
+    assert [r.day for r in found] == [None, None, None]
+    assert not any(r.unknown for r in found)

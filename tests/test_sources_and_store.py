@@ -184,3 +184,40 @@ def test_store_layers_compact_and_keep_counts_exact(spark, scratch):
     reopened = CleanTableStore(spark, f"{scratch}/layered", track_counts=True)
     assert _sorted(reopened.table()) == _sorted(cleaning.clean_deliveries(raw))
     assert not reopened.merge(raw.where("source_line > 8"), "part-3")
+
+
+def test_stream_merges_much_older_files_and_new_checkpoints(spark, scratch):
+    root, store_root = f"{scratch}/landing", f"{scratch}/store"
+    rows = golden_rows()
+    _write_export(f"{root}/arrival=001/export/plant_1/deliveries_20251021.csv", rows[10:], rows[10][13])
+    reliability_stream.run_reliability_stream(spark, root, store_root, f"{scratch}/first")
+    # The other file is older than any default age limit, and a new checkpoint numbers its batches from 0 again.
+    late = f"{root}/arrival=002/export/plant_1/deliveries_20251020.csv"
+    _write_export(late, rows[:10], rows[0][13] - dt.timedelta(days=20))
+    reliability_stream.run_reliability_stream(spark, root, store_root, f"{scratch}/first")
+    third = f"{scratch}/more/arrival=003/export/plant_1/deliveries_20251022.csv"
+    new = ("99887766554", *rows[0][1:])
+    _write_export(third, [new], rows[10][13])
+    store = reliability_stream.run_reliability_stream(spark, f"{scratch}/more", store_root, f"{scratch}/second")
+    want = {r.delivery_id for r in cleaning.clean_deliveries(golden_raw(spark)).collect()} | {99887766554}
+    assert {r.delivery_id for r in store.table().collect()} == want
+    assert store.grain().agg(F.sum("n")).first()[0] == len(want)
+
+
+def test_day_merge_takes_files_that_arrive_for_a_committed_day(spark, scratch):
+    raw = golden_raw(spark).withColumn("extracted_at", F.lit("2025-10-20 08:00:00").cast("timestamp"))
+    raw = raw.withColumn("source_file", F.concat("source_file", (F.col("source_line") % 2).cast("string")))
+    merge_by_extraction_day(spark, raw.where("source_line % 2 = 0"), f"{scratch}/late_day")
+    store = merge_by_extraction_day(spark, raw, f"{scratch}/late_day")
+    assert _sorted(store.table()) == _sorted(cleaning.clean_deliveries(raw))
+
+
+def test_bi_table_takes_labels_of_any_length_and_script(spark, scratch):
+    from parcelpulse.plans import batch_jobs
+
+    clean = cleaning.clean_deliveries(golden_raw(spark))
+    labels = ["中" * 100, "Note " * 1000]
+    clean = clean.withColumn("region", F.element_at(F.array(*map(F.lit, labels)), (F.col("delivery_id") % 2 + 1).cast("int")))
+    batch_jobs.export_bi_table(clean, f"{scratch}/long")
+    for label in labels:
+        assert _sorted(batch_jobs.read_bi_table(spark, f"{scratch}/long", [label])) == _sorted(clean.where(F.col("region") == label))
