@@ -21,7 +21,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from parcelpulse.llm import textscan as ts
 from parcelpulse.llm.hash_filter import HashFilter
@@ -141,8 +141,19 @@ def find_values(docs: DataFrame, key: str, text: str) -> DataFrame:
 
 def revealing_words(docs: DataFrame, found: DataFrame, text: str) -> DataFrame:
     """`value`, `word` and `disclosed` of every pair that meets often enough and reveals enough."""
+    total = F.lit(float(found.select("version").distinct().count()))
+    values = found.select("version", F.explode(F.array_distinct("beside.value")).alias("value")).distinct().groupBy("value").agg(F.count("*").alias("with_value"))
+
+    def disclosed(with_word: str) -> Column:
+        shared = F.ln(total * F.col("both") / (F.col("with_value") * F.greatest(with_word, "both")))
+        return shared / F.ln(total / F.col("with_value"))
+
+    # A word occurs at least where it stands beside some value. For common words that alone
+    # shows that they reveal nothing, so only rare ones are counted in whole texts.
     beside = found.select("version", F.inline("beside")).select("version", "value", "word").distinct()
-    pairs = stage(beside.groupBy("value", "word").agg(F.count("*").alias("both")).where(F.col("both") >= MEETINGS), "revealing_pairs")
+    seen = beside.select("version", "word").distinct().groupBy("word").agg(F.count("*").alias("seen"))
+    pairs = beside.groupBy("value", "word").agg(F.count("*").alias("both")).where(F.col("both") >= MEETINGS)
+    pairs = stage(pairs.join(values, "value").join(seen, "word").where(disclosed("seen") >= DISCLOSED), "revealing_pairs")
     wanted = HashFilter(pairs, "word")
 
     def holding(data, offsets):
@@ -155,11 +166,7 @@ def revealing_words(docs: DataFrame, found: DataFrame, text: str) -> DataFrame:
 
     lower = docs.select(F.xxhash64(f"`{text}`").alias("version"), F.lower(f"`{text}`").alias("text"))
     words = scan_texts(lower, ["version"], "text", {"word": "bigint"}, holding).distinct().groupBy("word").agg(F.count("*").alias("with_word"))
-    values = found.select("version", F.explode(F.array_distinct("beside.value")).alias("value")).distinct().groupBy("value").agg(F.count("*").alias("with_value"))
-    total = F.lit(float(found.select("version").distinct().count()))
-    shared = F.ln(total * F.col("both") / (F.col("with_value") * F.greatest("with_word", "both")))
-    rated = pairs.join(values, "value").join(words, "word").withColumn("disclosed", shared / F.ln(total / F.col("with_value")))
-    return rated.where(F.col("disclosed") >= DISCLOSED).select("value", "word", "disclosed")
+    return pairs.join(words, "word").withColumn("disclosed", disclosed("with_word")).where(F.col("disclosed") >= DISCLOSED).select("value", "word", "disclosed")
 
 
 def personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
