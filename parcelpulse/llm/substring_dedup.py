@@ -61,11 +61,12 @@ class Stretches:
         last = np.concatenate([first[1:], [n]]) - 1
         kept = inside[first]
         self.first, self.last = first[kept], last[kept]
-        self.anchor = least[self.first]
+        # Least hashes are all small; filters need values that are spread evenly.
+        self.anchor = ts.mix(least[self.first])
         # Where the anchors stand: no string around such a place has a smaller one.
         padded = np.concatenate([np.zeros(_REACH - 1, np.uint64), np.where(inside, least, 0).astype(np.uint64), np.zeros(_REACH - 1, np.uint64)])
         self.places = np.flatnonzero(_slide(padded, _REACH, np.maximum) == grams)
-        self.values = grams[self.places]
+        self.values = ts.mix(grams[self.places])
 
     def doubled(self) -> np.ndarray:
         """Stretches that hold their anchor more than once, and so may repeat within themselves."""
