@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import re
 
-from parcelpulse.operators import cleaning, diagnostics
-from parcelpulse.sources import read_export
+from parcelpulse.operators import cleaning, costs, diagnostics
+from parcelpulse.sources import read_export, read_table
 
 
 def _plan(df) -> str:
@@ -47,3 +47,12 @@ def test_percentiles_shuffle_the_histogram_not_the_rows(spark, data_root):
     assert "partial_count(1)" in plan
     assert "percentile" not in plan.lower()
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_costs_join_counts_not_deliveries(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    clean = cleaning.clean_deliveries(read_export(spark, folder))
+    by_segment = costs.failure_cost_by_segment(clean, read_table(spark, folder, "failure_costs"))
+    plan = by_segment._jdf.queryExecution().optimizedPlan().toString()
+    # Plans print from the result down: below the join stands another aggregation.
+    assert "Aggregate" in plan[plan.index("Join LeftOuter") :]
