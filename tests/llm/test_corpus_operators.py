@@ -126,6 +126,24 @@ def test_shared_passages_go_and_their_first_holder_keeps_them(spark):
         assert found[i].text == text
 
 
+def test_short_shared_passages_go_whatever_surrounds_them(spark):
+    draw = random.Random(15)
+    lines = lambda *sizes: "\n".join(prose(draw, n) for n in sizes)
+    passages = [lines(*sizes) for sizes in ((25, 25), (10, 20, 21), (17, 17, 17, 17), (49, 1), (12, 12, 12, 12, 12, 12)) for _ in range(6)]
+    around = [(lines(draw.randint(1, 30)), lines(draw.randint(1, 30))) for _ in range(2 * len(passages))]
+    texts = [f"{a}\n{p}\n{b}" for p, (a, b) in zip(passages * 2, around)]
+    brief = [f"{lines(9)}\n{passages[0].split(chr(10))[0]}\n{lines(9)}"]
+    found = by_id(line_dedup.drop_repeated_chunks(table(spark, texts + brief), "doc_id"))
+    for i, (a, b) in enumerate(around):
+        left = found[i].text.split("\n")
+        if i < len(passages):
+            assert found[i].text == texts[i]
+        else:
+            assert left[0] == a and left[-1] == b
+            assert sum(len(line.split()) for line in left[1:-1]) < line_dedup.PASSAGE_WORDS
+    assert found[len(texts)].text == brief[0]
+
+
 def test_tiling_finds_reordered_items(spark):
     draw = random.Random(6)
     item = prose(draw, 40).split(" ")
