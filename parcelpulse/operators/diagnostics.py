@@ -264,6 +264,24 @@ def hotspot_lift(clean: DataFrame) -> DataFrame:
     )
 
 
+def carrier_expected_failures(clean: DataFrame) -> DataFrame:
+    """Each carrier's failures against those expected from the regions it serves.
+
+    Expected are as many as if each delivery failed with its region's overall failure share.
+    A ratio above 1 means the carrier does worse than its regions explain; NULL if none
+    are expected. The shares are taken over the aggregated combinations.
+    """
+    region = Window.partitionBy("region")
+    share = ratio(F.sum("failures").over(region), F.sum("total_deliveries").over(region))
+    segments = segment_failures(clean).withColumn("expected", F.col("total_deliveries") * share)
+    carriers = segments.groupBy("carrier").agg(
+        F.sum("total_deliveries").alias("deliveries"),
+        F.sum("failures").alias("failures"),
+        F.sum("expected").alias("expected_failures"),
+    )
+    return carriers.withColumn("failure_ratio", ratio("failures", "expected_failures"))
+
+
 def root_cause_by_segment(clean: DataFrame) -> DataFrame:
     """Failure causes split by region and carrier, with each cause's share of the segment's failures."""
     counts = filter_failed(clean).groupBy("region", "carrier", "failure_reason_code").agg(

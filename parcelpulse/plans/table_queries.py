@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import cleaning, costs, diagnostics, measures, quality
+from ..operators import cleaning, costs, diagnostics, measures, quality, timeliness
 from ..schema import EXPORT_FILE_SCHEMA
 from ..sources import csv_io, headline, read_export, read_table
 from . import batch_jobs
@@ -223,6 +223,35 @@ def failure_cost_by_cause_and_segment(spark: SparkSession, data_dir: str) -> Dat
     )
 
 
+def carrier_expected_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return diagnostics.carrier_expected_failures(clean_from(spark, data_dir))
+
+
+# Orders, promises and the export feed
+
+
+def order_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeliness.order_fulfilment(clean_from(spark, data_dir))
+
+
+def promised_window_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeliness.promised_window_compliance(
+        clean_from(spark, data_dir), read_table(spark, data_dir, "carrier_quotes")
+    )
+
+
+def extraction_lag_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeliness.extraction_lag_report(read_export(spark, data_dir))
+
+
+def export_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeliness.export_feed_audit(read_export(spark, data_dir))
+
+
+def kpi_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeliness.kpi_restatement(read_export(spark, data_dir))
+
+
 # Dashboard measures
 
 

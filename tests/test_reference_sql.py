@@ -68,6 +68,12 @@ REPORTS = {
     "weekly_failure_trend": tq.weekly_failure_trend,
     "lead_time_percentiles": tq.lead_time_percentiles,
     "failure_cost_by_cause_and_segment": tq.failure_cost_by_cause_and_segment,
+    "carrier_expected_failures": tq.carrier_expected_failures,
+    "order_fulfilment": tq.order_fulfilment,
+    "promised_window_compliance": tq.promised_window_compliance,
+    "extraction_lag_report": tq.extraction_lag_report,
+    "export_feed_audit": tq.export_feed_audit,
+    "kpi_restatement": tq.kpi_restatement,
     "raw_export_as_text": tq.raw_export_as_text,
     "export_bi_table": tq.export_bi_table,
     "run_diagnostics": tq.run_diagnostics,
@@ -75,7 +81,7 @@ REPORTS = {
     "cost_roi_report": tq.cost_roi_report,
     "sink_csv": tq.sink_csv,
 }
-TABLES = ["delivery_export", "failure_costs", "roi_scenarios", "roi_grid"]
+TABLES = ["delivery_export", "failure_costs", "roi_scenarios", "roi_grid", "carrier_quotes"]
 
 
 def _norm(v):
