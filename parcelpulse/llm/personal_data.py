@@ -1,4 +1,4 @@
-"""Finding personal data, and the words beside it that give it away.
+"""Finding personal data, and the words that give it away.
 
 E-mail addresses, IP addresses, card and phone numbers are found by pattern. A word can
 reveal a value just as well: if a name stands only where one phone number stands, masking
@@ -9,6 +9,10 @@ the share of the value's information content that the word carries:
 
 with N different texts, and n of them holding what is in brackets. It is 1 for a word that
 occurs only with the value and near 0 for a common word.
+
+Most values stand in one text only, which is no evidence. So words are also measured against
+the group a value belongs to: the domain of an address, the area of a phone number, the
+network of an IP address, the issuer of a card.
 """
 
 from __future__ import annotations
@@ -25,15 +29,15 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from parcelpulse.llm import textscan as ts
 from parcelpulse.llm.hash_filter import HashFilter
-from parcelpulse.llm.scans import marked, scan_texts
+from parcelpulse.llm.scans import marked
 from parcelpulse.llm.staging import stage
 
 #: A word is masked if it carries so much of a value's information.
 DISCLOSED = 0.9
 #: Different texts in which value and word must meet; fewer are no evidence.
 MEETINGS = 3
-#: Words on either side of a value that are considered.
-NEAR = 8
+#: A group counts if one text in so many, or fewer, belongs to it; a wider one singles out nobody.
+GROUPED = 2
 
 KINDS = ("email", "ip", "card", "phone")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -79,15 +83,19 @@ def personal_values(text: str) -> dict[str, list[tuple[int, int]]]:
     }
 
 
-def words_beside(text: str, begin: int, end: int) -> Iterator[re.Match]:
-    """The words nearest to a span: up to NEAR on either side, within 16 characters for each."""
-    reach = 16 * NEAR
-    before = list(_TERM.finditer(text, max(0, begin - reach), begin))
-    yield from before[-NEAR:]
-    for count, word in enumerate(_TERM.finditer(text, end, end + reach)):
-        if count == NEAR:
-            break
-        yield word
+def group_of(kind: str, value: str) -> str:
+    """What a value shares with others from the same place."""
+    if kind == "email":
+        return value[value.rindex("@") :].lower()
+    if kind == "ip":
+        return "ip " + ".".join(str(int(part)) for part in value.split(".")[:2])
+    digits = _NO_DIGIT.sub("", value)
+    return f"{kind} {digits[:6] if kind == 'card' else digits[:-7]}"
+
+
+def terms(text: str) -> set[str]:
+    """The different words of a text, in lower case."""
+    return {word.lower() for word in set(_TERM.findall(text))}
 
 
 def _hash_texts(texts: list[str]) -> np.ndarray:
@@ -97,95 +105,152 @@ def _hash_texts(texts: list[str]) -> np.ndarray:
     return ts.Hasher(np.frombuffer(b"".join(data), np.uint8)).spans(ends[:-1], ends[1:]).view(np.int64)
 
 
-def _in_letters(data: np.ndarray) -> np.ndarray:
-    return (data >= 128) | ((data >= 97) & (data <= 122))
+def _hash_lists(lists: list[list[str] | set[str]]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, lists)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(_hash_texts([t for some in lists for t in some])))
 
 
 def find_values(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """One row for each row of `docs`: counts by kind, spans, and the words beside each value."""
-    rows = docs.select(F.col(f"`{key}`").alias("key"), F.xxhash64(f"`{text}`").alias("version"), F.col(f"`{text}`").alias("text"))
+    """One row for each row of `docs`: counts by kind and spans, and hashes of its values, their groups and, if it has any, all words."""
     made = ", ".join(f"n_{kind} bigint" for kind in KINDS)
-    beside = "array<struct<value: bigint, word: bigint, begin: int, end: int>>"
-    schema = f"key {docs.schema[key].dataType.simpleString()}, version bigint, {made}, base_sha256 string, base string, beside {beside}"
+    lists = ("exact", "groups", "words")
+    schema = f"key {docs.schema[key].dataType.simpleString()}, version bigint, {made}, base_sha256 string, base string, " + ", ".join(f"{c} array<bigint>" for c in lists)
 
     def scan(batches):
         for batch in batches:
             for part, _, _ in ts.blocks([batch], "text"):
-                counts, spans, near, owner = [], [], [], []
-                values, terms = [], []
-                for i, text in enumerate(part.column("text").to_pylist()):
+                counts, spans, exact, groups, words = [], [], [], [], []
+                for text in part.column("text").to_pylist():
                     found = personal_values(text or "")
                     counts.append([len(found[kind]) for kind in KINDS])
                     spans.append(",".join(f"{kind}:{a}:{b}" for kind in KINDS for a, b in found[kind]))
-                    taken = sorted(s for kind in KINDS for s in found[kind])
-                    begins, reach = [a for a, _ in taken], list(accumulate((b for _, b in taken), max))
-                    for a, b in taken:
-                        for word in words_beside(text, a, b):
-                            before = bisect_left(begins, word.end())
-                            if not before or reach[before - 1] <= word.start():
-                                owner.append(i)
-                                values.append(text[a:b].lower())
-                                terms.append(word[0].lower())
-                                near.append(word.span())
-                ends = np.searchsorted(owner, np.arange(len(part) + 1))
-                near = np.array(near, np.int32).reshape(-1, 2)
-                parts = [pa.array(_hash_texts(values)), pa.array(_hash_texts(terms)), pa.array(near[:, 0]), pa.array(near[:, 1])]
-                beside = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(parts, ["value", "word", "begin", "end"]))
+                    exact.append({text[a:b].lower() for kind in KINDS for a, b in found[kind]})
+                    groups.append({group_of(kind, text[a:b]) for kind in KINDS for a, b in found[kind]})
+                    words.append(terms(text) if spans[-1] else ())
                 digests = [hashlib.sha256(s.encode()).hexdigest() for s in spans]
                 counts = [pa.array(c) for c in np.array(counts, np.int64).T]
-                names = ["key", "version", *(f"n_{kind}" for kind in KINDS), "base_sha256", "base", "beside"]
-                yield pa.RecordBatch.from_arrays([part.column("key"), part.column("version"), *counts, pa.array(digests), pa.array(spans), beside], names)
+                names = ["key", "version", *(f"n_{kind}" for kind in KINDS), "base_sha256", "base", *lists]
+                hashed = [_hash_lists(some) for some in (exact, groups, words)]
+                yield pa.RecordBatch.from_arrays([part.column("key"), part.column("version"), *counts, pa.array(digests), pa.array(spans), *hashed], names)
+
+    return _versions(docs, key, text).mapInArrow(scan, schema)
+
+
+def _versions(docs: DataFrame, key: str, text: str) -> DataFrame:
+    return docs.select(F.col(f"`{key}`").alias("key"), F.xxhash64(f"`{text}`").alias("version"), F.col(f"`{text}`").alias("text"))
+
+
+def _only(texts: DataFrame, column: str, wanted: HashFilter) -> DataFrame:
+    """`texts` with those hashes in the lists of `column` that `wanted` may hold; rows left without any go."""
+    at = texts.columns.index(column)
+
+    def shorten(batches):
+        for batch in batches:
+            lists = batch.column(at)
+            hashes = lists.flatten().to_numpy(zero_copy_only=False)
+            held = wanted.may_hold(hashes)
+            ends = np.concatenate([[0], np.cumsum(held)])[np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))])]
+            columns = batch.columns
+            columns[at] = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(hashes[held]))
+            yield pa.RecordBatch.from_arrays(columns, batch.schema.names).filter(pa.array(np.diff(ends) > 0))
+
+    return texts.mapInArrow(shorten, texts.schema)
 
-    return rows.mapInArrow(scan, schema)
 
+def find_words(docs: DataFrame, key: str, text: str, wanted: HashFilter) -> DataFrame:
+    """`key`, `version`, `word` and `places` of the wanted words of each text; places within values don't count."""
+    schema = f"key {docs.schema[key].dataType.simpleString()}, version bigint, word bigint, places array<struct<begin: int, end: int>>"
 
-def revealing_words(docs: DataFrame, found: DataFrame, text: str) -> DataFrame:
-    """`value`, `word` and `disclosed` of every pair that meets often enough and reveals enough."""
-    total = F.lit(float(found.select("version").distinct().count()))
-    values = found.select("version", F.explode(F.array_distinct("beside.value")).alias("value")).distinct().groupBy("value").agg(F.count("*").alias("with_value"))
+    def scan(batches):
+        for batch in batches:
+            for part, _, _ in ts.blocks([batch], "text"):
+                texts = part.column("text").to_pylist()
+                words = [list(terms(text or "")) for text in texts]
+                hashes = _hash_texts([w for some in words for w in some])
+                held, at = wanted.may_hold(hashes), 0
+                owner, found, places = [], [], []
+                for i, some in enumerate(words):
+                    here = {some[j]: hashes[at + j] for j in np.flatnonzero(held[at : at + len(some)])}
+                    at += len(some)
+                    if here:
+                        where = _places(texts[i], here)
+                        owner += [i] * len(here)
+                        found += here.values()
+                        places += [where[word] for word in here]
+                rows = pa.array(owner, pa.int64())
+                spans = pa.array(places, pa.list_(pa.struct([("begin", pa.int32()), ("end", pa.int32())])))
+                yield pa.RecordBatch.from_arrays([part.column("key").take(rows), part.column("version").take(rows), pa.array(found, pa.int64()), spans], ["key", "version", "word", "places"])
+
+    return _versions(docs, key, text).mapInArrow(scan, schema)
+
+
+def _places(text: str, words: dict[str, int]) -> dict[str, list[dict[str, int]]]:
+    """Where each word stands outside of values; nowhere if the text holds no value."""
+    places = {word: [] for word in words}
+    taken = sorted(span for spans in personal_values(text).values() for span in spans)
+    if taken:
+        begins, reach = [a for a, _ in taken], list(accumulate((b for _, b in taken), max))
+        for word in _TERM.finditer(text):
+            if (term := word[0].lower()) in places:
+                before = bisect_left(begins, word.end())
+                if not before or reach[before - 1] <= word.start():
+                    places[term].append({"begin": word.start(), "end": word.end()})
+    return places
+
+
+def revealing_words(docs: DataFrame, found: DataFrame, key: str, text: str) -> DataFrame:
+    """`key`, `version`, `begin` and `end` of every word that reveals a value of its text, or the value's group."""
+    total = found.select("version").distinct().count()
+    held = found.where(F.size("exact") > 0)
+    each = [held.select("version", F.explode(c).alias("value"), F.lit(n).alias("parts")) for c, n in (("exact", 1), ("groups", GROUPED))]
+    values = each[0].union(each[1]).distinct().groupBy("value", "parts").agg(F.count("*").alias("with_value"))
+    values = stage(values.where((F.col("with_value") >= MEETINGS) & (F.col("with_value") * F.col("parts") <= total)), "personal_support")
+    most = values.agg(F.max("with_value")).first()[0]
+    if most is None:
+        return found.select("key", "version", F.lit(0).alias("begin"), F.lit(0).alias("end")).limit(0)
 
     def disclosed(with_word: str) -> Column:
-        shared = F.ln(total * F.col("both") / (F.col("with_value") * F.greatest(with_word, "both")))
+        shared = F.ln(total * F.col("both") / (F.col("with_value") * F.col(with_word)))
         return shared / F.ln(total / F.col("with_value"))
 
-    # A word occurs at least where it stands beside some value. For common words that alone
-    # shows that they reveal nothing, so only rare ones are counted in whole texts.
-    beside = found.select("version", F.inline("beside")).select("version", "value", "word").distinct()
-    seen = beside.select("version", "word").distinct().groupBy("word").agg(F.count("*").alias("seen"))
-    pairs = beside.groupBy("value", "word").agg(F.count("*").alias("both")).where(F.col("both") >= MEETINGS)
-    pairs = stage(pairs.join(values, "value").join(seen, "word").where(disclosed("seen") >= DISCLOSED), "revealing_pairs")
-    wanted = HashFilter(pairs, "word")
+    # One row for each different text with values that others have too.
+    texts = held.select("version", F.concat("exact", "groups").alias("values"), "words")
+    texts = stage(_only(texts, "values", HashFilter(values, "value")).dropDuplicates(["version"]), "personal_texts")
+    # Words too rare or too common to reveal any value are left out before they are paired with values.
+    seen = texts.select(F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("seen"))
+    seen = seen.where((F.col("seen") >= MEETINGS) & (F.ln(total / F.col("seen")) >= DISCLOSED * F.ln(total / F.lit(most)) - 1e-9))
+    seen = stage(seen, "personal_vocabulary")
 
-    def holding(data, offsets):
-        begins, ends, rows = ts.runs(_in_letters(data), offsets)
-        hashes = ts.Hasher(data).spans(begins, ends)
-        held = wanted.may_hold(hashes)
-        hashes, rows = hashes[held], rows[held]
-        again, _ = ts.repeated(hashes, rows)
-        return {"row": rows[~again], "word": hashes[~again].view(np.int64)}
+    def paired(wanted: HashFilter) -> DataFrame:
+        rows = _only(texts, "words", wanted).select("version", "values", F.explode("words").alias("word"))
+        return rows.select("version", F.explode("values").alias("value"), "word")
 
-    lower = docs.select(F.xxhash64(f"`{text}`").alias("version"), F.lower(f"`{text}`").alias("text"))
-    words = scan_texts(lower, ["version"], "text", {"word": "bigint"}, holding).distinct().groupBy("word").agg(F.count("*").alias("with_word"))
-    return pairs.join(words, "word").withColumn("disclosed", disclosed("with_word")).where(F.col("disclosed") >= DISCLOSED).select("value", "word", "disclosed")
+    pairs = paired(HashFilter(seen, "word")).groupBy("value", "word").agg(F.count("*").alias("both")).where(F.col("both") >= MEETINGS)
+    pairs = stage(pairs.join(values, "value").join(seen, "word").where(disclosed("seen") >= DISCLOSED), "revealing_pairs")
+    wanted = HashFilter(pairs, "word")
+    places = stage(find_words(docs, key, text, wanted), "revealing_places")
+    words = places.select("version", "word").distinct().groupBy("word").agg(F.count("*").alias("with_word"))
+    revealing = pairs.join(words, "word").where(disclosed("with_word") >= DISCLOSED).select("value", "word")
+    told = paired(wanted).join(revealing, ["value", "word"], "left_semi").select("version", "word").distinct()
+    return places.join(told, ["version", "word"]).select("key", "version", F.inline("places"))
 
 
 def personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row for each row of `docs`: `key`, `version`, n_email, n_ip, n_card, n_phone, base_sha256, spans.
 
     `spans` lists kind:start:end (code points, end exclusive) by kind, then start, comma-joined:
-    first the patterns' finds, then as kind `word` the words beside them that reveal them.
+    first the patterns' finds, then as kind `word` the words anywhere in the text that reveal them.
     `base_sha256` digests the patterns' part. NULL and empty texts hold nothing. `version` is a
     hash of the text; rows equal in key and text have equal results.
     """
     found = stage(find_values(docs, key, text), "personal_values")
-    revealing = revealing_words(docs, found, text)
     words = (
-        found.select("key", "version", F.inline("beside")).join(revealing, ["value", "word"])
+        revealing_words(docs, found, key, text)
         .groupBy(F.col("key").alias("word_key"), F.col("version").alias("word_version"))
-        .agg(F.array_sort(F.collect_set(F.struct("begin", "end"))).alias("words"))
+        .agg(F.array_sort(F.collect_set(F.struct("begin", "end"))).alias("revealing"))
     )
     rows = found.join(words, F.col("key").eqNullSafe(F.col("word_key")) & (F.col("version") == F.col("word_version")), "left")
-    more = F.transform("words", lambda w: F.concat(F.lit("word:"), w["begin"], F.lit(":"), w["end"]))
+    more = F.transform("revealing", lambda w: F.concat(F.lit("word:"), w["begin"], F.lit(":"), w["end"]))
     spans = F.concat_ws(",", F.when(F.col("base") != "", F.col("base")), F.array_join(more, ","))
     return rows.select(F.col("key").alias(key), "version", *[f"n_{kind}" for kind in KINDS], "base_sha256", spans.alias("spans"))
 

@@ -240,6 +240,18 @@ def test_words_that_reveal_a_value_are_masked(spark):
     assert personal_data.personal_data(docs.limit(0)).count() == 0
 
 
+def test_words_far_from_values_reveal_their_group(spark):
+    # Made-up people, addresses and numbers; each value stands in one text only.
+    draw = random.Random(12)
+    texts = [f"Quillfeather wrote. {prose(draw, 90)} Answer to {i}@quill.example soon." for i in range(5)]
+    texts += [f"Call +1 (555) 010-{i}999 now. {prose(draw, 90)} Yours, Marrowby" for i in range(5)]
+    texts += [f"{prose(draw, 90)} They wrote: answer soon, call now. Yours" for _ in range(60)]
+    masked = by_id(personal_data.mask(table(spark, texts)))
+    assert all(masked[i].text.startswith("[word] wrote. ") and masked[i].text.endswith(" Answer to [email] soon.") for i in range(5))
+    assert all(masked[i].text.startswith("Call [phone] now. ") and masked[i].text.endswith(" Yours, [word]") for i in range(5, 10))
+    assert [masked[i].text for i in range(10, 70)] == texts[10:]
+
+
 def test_archives_hold_each_payload_once_and_read_back_whole(spark):
     tricky = "WARC/1.1\r\nContent-Length: 5\r\n\r\nabc\r\n\r\n" * 9
     pages = [(5, "http://b.example/x", tricky), (3, "http://a.b.example/", tricky), (4, None, "short"), (6, "http://b.example/x y\r\n", "short"), (7, "http://B.example/X", None), (8, "", "é" * 60)]
