@@ -204,7 +204,9 @@ def revealing_words(docs: DataFrame, found: DataFrame, key: str, text: str) -> D
     held = found.where(F.size("exact") > 0)
     each = [held.select("version", F.explode(c).alias("value"), F.lit(n).alias("parts")) for c, n in (("exact", 1), ("groups", GROUPED))]
     values = each[0].union(each[1]).distinct().groupBy("value", "parts").agg(F.count("*").alias("with_value"))
-    values = stage(values.where((F.col("with_value") >= MEETINGS) & (F.col("with_value") * F.col("parts") <= total)), "personal_support")
+    # What stands in every text carries no information that a word could reveal.
+    held_apart = (F.col("with_value") < total) & (F.col("with_value") * F.col("parts") <= total)
+    values = stage(values.where((F.col("with_value") >= MEETINGS) & held_apart), "personal_support")
     most = values.agg(F.max("with_value")).first()[0]
     if most is None:
         return found.select("key", "version", F.lit(0).alias("begin"), F.lit(0).alias("end")).limit(0)

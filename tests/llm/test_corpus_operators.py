@@ -252,6 +252,13 @@ def test_words_far_from_values_reveal_their_group(spark):
     assert [masked[i].text for i in range(10, 70)] == texts[10:]
 
 
+def test_no_word_reveals_a_value_that_all_texts_hold(spark):
+    # A made-up contact address in the footer of every page.
+    texts = [f"Page {i} of the catalogue. Contact: info@shop.example" for i in range(4)]
+    masked = by_id(personal_data.mask(table(spark, texts)))
+    assert [masked[i].text for i in range(4)] == [f"Page {i} of the catalogue. Contact: [email]" for i in range(4)]
+
+
 def test_archives_hold_each_payload_once_and_read_back_whole(spark):
     tricky = "WARC/1.1\r\nContent-Length: 5\r\n\r\nabc\r\n\r\n" * 9
     pages = [(5, "http://b.example/x", tricky), (3, "http://a.b.example/", tricky), (4, None, "short"), (6, "http://b.example/x y\r\n", "short"), (7, "http://B.example/X", None), (8, "", "é" * 60)]
