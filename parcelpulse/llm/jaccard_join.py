@@ -202,16 +202,8 @@ def exact_links(texts: DataFrame) -> DataFrame:
     return rows.select("node", "set", "copies", "text", "block", "other").repartition("node").sortWithinPartitions("node").mapInArrow(compare, schema)
 
 
-def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """`key`, `version`, `class` and `n_links` of every row of `docs`.
-
-    Two documents are linked if their sets of five-word shingles have a Jaccard similarity
-    of 0.8 or more; a text of one to four words is one shingle. `n_links` is the number of
-    documents linked to this one, equal texts included. `class` is the smallest key among
-    all documents connected through links. A NULL text and one without words are linked to
-    nothing. `version` is a hash of the text; rows equal in key and text share their result
-    and count once each as a link.
-    """
+def _classes(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """`key`, `version`, `root`, `class` and `n_links` of every row of `docs`; `root` tells classes apart, NULL without words."""
     rows = docs.select(F.col(f"`{key}`").alias("key"), F.xxhash64(f"`{text}`").alias("version"), F.col(f"`{text}`").alias("text"))
     made = {"set": "struct<x:bigint,y:bigint>", "samples": "array<int>"}
     known = stage(scan_texts(rows, ["key", "version"], "text", made, sketch), "jaccard_sketches")
@@ -231,12 +223,39 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text")
     sets = sets.select("set", "copies", "first.key").join(linked, "set", "left").join(roots, "set", "left")
     sets = sets.withColumn("root", F.coalesce("root", "set"))
     classes = sets.groupBy("root").agg(F.min("key").alias("class"))
-    sets = sets.join(classes, "root").select("set", "class", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
+    sets = sets.join(classes, "root").select("set", "root", "class", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
     return known.join(sets, "set", "left").select(
-        F.col("key").alias(key), "version", F.coalesce("class", "key").alias("class"), F.coalesce("n_links", F.lit(0)).alias("n_links")
+        "key", "version", "root", F.coalesce("class", "key").alias("class"), F.coalesce("n_links", F.lit(0)).alias("n_links")
     )
 
 
+def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """`key`, `version`, `class` and `n_links` of every row of `docs`.
+
+    Two documents are linked if their sets of five-word shingles have a Jaccard similarity
+    of 0.8 or more; a text of one to four words is one shingle. `n_links` is the number of
+    documents linked to this one, equal texts included. `class` is the smallest key among
+    all documents connected through links. A NULL text and one without words are linked to
+    nothing. `version` is a hash of the text; rows equal in key and text share their result
+    and count once each as a link.
+    """
+    found = _classes(docs, key, text)
+    return found.select(F.col("key").alias(key), "version", "class", "n_links")
+
+
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of `docs`, unchanged, without those similar to a row of smaller key in their class."""
-    return marked(docs, similar_documents(docs, key, text).where(F.col(key) != F.col("class")), key, text, "left_anti")
+    """The rows of `docs`, unchanged, but of each class only one: that of the smallest key, of several such rows any.
+
+    Texts without words are in no class and all stay.
+    """
+    found = stage(_classes(docs, key, text).where("root IS NOT NULL").select("key", "version", "root"), "jaccard_classes")
+    first = found.groupBy("root").agg(F.min(F.struct(F.col("key").isNull().alias("keyless"), "key", "version")).alias("first"))
+    first = first.select(F.col("first.key").alias("first_key"), F.col("first.version").alias("first_version"))
+    rows = found.groupBy("key", "version").agg(F.count("*").alias("n"))
+    rows = rows.join(first, F.col("key").eqNullSafe(F.col("first_key")) & (F.col("version") == F.col("first_version")), "left")
+    marks = rows.select(F.col("key").alias(key), "version", F.col("first_version").isNotNull().alias("stays"), "n")
+    marks = stage(marks.where("NOT stays OR n > 1"), "jaccard_marks")
+    kept, repeated = marked(docs, marks, key, text, "left_anti"), marks.where("stays")
+    if repeated.isEmpty():
+        return kept
+    return kept.union(marked(docs, repeated, key, text, "left_semi").dropDuplicates([key, text]))

@@ -198,6 +198,16 @@ def test_similarity_join_loses_no_link(spark, monkeypatch):
     assert jaccard_join.keep_one_of_each(table(spark, texts)).count() == len({r["class"] for r in found.values()})
 
 
+def test_one_row_of_each_class_stays_whatever_its_key(spark):
+    draw = random.Random(13)
+    texts = [prose(draw, 60) for _ in range(5)]
+    near = texts[1] + " And more."
+    rows = [(1, texts[0])] * 3 + [(2, texts[1]), (2, near)] + [(None, texts[2])] * 2 + [(None, texts[3]), (7, texts[3]), (2, texts[4]), (8, None), (8, "")]
+    kept = jaccard_join.keep_one_of_each(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    found = collections.Counter((r.doc_id, texts[1] if r.text == near else r.text) for r in kept)
+    assert found == collections.Counter([(1, texts[0]), (2, texts[1]), (None, texts[2]), (7, texts[3]), (2, texts[4]), (8, None), (8, "")])
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(0, 60)] + [(100, 101)], "a bigint, b bigint")
     found = {r.node: r.root for r in components(links).collect()}
