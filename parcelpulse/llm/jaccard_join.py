@@ -4,7 +4,7 @@ The join follows chosen paths. Every distinct set is embedded as a list of min-w
 tokens, of which two sets share a part equal to their Jaccard similarity. A run splits all
 sets by one sampled token, splits every large bucket by a further one, and so on; sets in
 a small bucket are compared with each other. Similar sets part ways in some runs but
-hardly in all, so the number of runs sets the recall. Sets linked this way, directly or
+hardly in all, so the number of runs sets the recall; sets split more often get more runs. Sets linked this way, directly or
 through others, form candidate groups, inside which every pair is then compared exactly
 on whole texts. Links are counted there, not written out.
 """
@@ -12,6 +12,7 @@ on whole texts. Links are counted there, not written out.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +27,9 @@ WORDS = 5
 #: Two sets are linked from a similarity of LINKED[0] / LINKED[1] on.
 LINKED = (4, 5)
 SAMPLES = 64
-#: A pair at the least similarity is missed by all runs with a chance of about 1 in 50,000 after
-#: one split, 1 in 5,000 after three.
-RUNS = 16
+#: Share of the pairs at the least similarity that some run must bring together, however often it splits.
+RECALL = 0.999
+LEAST_RUNS = 16
 DEPTH = 6
 #: Buckets of up to so many sets are compared within.
 SMALL = 128
@@ -38,7 +39,22 @@ SHARED = round(SAMPLES * 0.8 - 5 * (SAMPLES * 0.8 * 0.2) ** 0.5)
 BLOCK = 256
 
 _SCALES = np.random.default_rng(5).integers(0, 2**63, SAMPLES, np.uint64) * np.uint64(2) + np.uint64(1)
-_PATHS = [np.random.default_rng(r).permutation(SAMPLES)[:DEPTH].tolist() for r in range(RUNS)]
+
+
+def runs_for(depth: int) -> int:
+    """Runs of `depth` splits that reach RECALL. A pair shares a binomial number of its samples, and a run needs `depth` of them."""
+    similar = LINKED[0] / LINKED[1]
+    weights = np.array([comb(SAMPLES, n) * similar**n * (1 - similar) ** (SAMPLES - n) for n in range(SAMPLES + 1)])
+    parted = np.array([1 - comb(n, depth) / comb(SAMPLES, depth) for n in range(SAMPLES + 1)])
+    runs = LEAST_RUNS
+    while weights @ parted**runs > 1 - RECALL:
+        runs += 1
+    return runs
+
+
+#: Runs for sets that are split once, twice and so on.
+RUNS = [runs_for(depth) for depth in range(1, DEPTH + 1)]
+_PATHS = [np.random.default_rng(r).permutation(SAMPLES)[:DEPTH].tolist() for r in range(RUNS[-1])]
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -119,9 +135,16 @@ def forest(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def candidate_links(sets: DataFrame) -> DataFrame:
     """Links (`a`, `b`) between sets that probably are similar, enough to connect all such sets. `sets`: `set`, `samples`."""
-    paths = F.array(*[F.struct(F.lit(r).alias("run"), F.array(*[F.col("samples")[p] for p in path]).alias("path")) for r, path in enumerate(_PATHS)])
-    rows, small = sets.select("set", F.explode(paths).alias("at")).select("set", "at.*"), []
+
+    def started(sets: DataFrame, first: int, end: int) -> DataFrame:
+        paths = [F.struct(F.lit(r).alias("run"), F.array(*[F.col("samples")[p] for p in _PATHS[r]]).alias("path")) for r in range(first, end)]
+        return sets.select("set", F.explode(F.array(*paths)).alias("at")).select("set", "at.*")
+
+    rows, small = started(sets, 0, RUNS[0]), []
     for depth in range(1, DEPTH + 1):
+        if depth > 1 and RUNS[depth - 1] > RUNS[depth - 2]:
+            crowded = sets.join(rows.select("set").distinct(), "set", "left_semi")
+            rows = rows.union(started(crowded, RUNS[depth - 2], RUNS[depth - 1]))
         rows = rows.withColumn("node", F.xxhash64("run", F.slice("path", 1, depth)))
         sizes = rows.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
         rows = stage(rows.join(sizes, "node"), "jaccard_buckets")

@@ -198,6 +198,16 @@ def test_similarity_join_loses_no_link(spark, monkeypatch):
     assert jaccard_join.keep_one_of_each(table(spark, texts)).count() == len({r["class"] for r in found.values()})
 
 
+def test_runs_reach_the_recall_at_every_depth():
+    draw = np.random.default_rng(14)
+    shared = draw.random((40_000, jaccard_join.SAMPLES)) < 0.8
+    for depth, runs in enumerate(jaccard_join.RUNS, 1):
+        met = np.zeros(len(shared), bool)
+        for path in jaccard_join._PATHS[:runs]:
+            met |= shared[:, path[:depth]].all(axis=1)
+        assert met.mean() > 0.998
+
+
 def test_one_row_of_each_class_stays_whatever_its_key(spark):
     draw = random.Random(13)
     texts = [prose(draw, 60) for _ in range(5)]
