@@ -19,7 +19,9 @@ from pyspark.sql import DataFrame, functions as F, types as T
 # Tag names and their roles, as HTML defines them.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title noscript template iframe noembed noframes xmp".split())
-HIDDEN = frozenset("head script style template noscript iframe object svg math canvas audio video datalist title noembed noframes".split())
+HIDDEN = frozenset("head script style template noscript iframe object canvas audio video datalist title noembed noframes".split())
+#: Parts of drawings and formulas that are not shown.
+UNDRAWN = frozenset("defs desc metadata symbol clippath mask annotation annotation-xml".split())
 APART = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl pre blockquote table figure".split())
 BLOCK = APART | frozenset("html body div section article header footer nav aside main address form fieldset legend li dt dd tr caption hr details summary figcaption option center".split())
 #: An opening tag closes the nearest open one of these, unless one of the second set lies between.
@@ -60,7 +62,7 @@ def _attributes(source: str) -> dict[str, str]:
 
 
 def _visible(tag: str, attributes: dict[str, str]) -> bool:
-    if tag in HIDDEN or "hidden" in attributes or attributes.get("aria-hidden") == "true":
+    if tag in HIDDEN or "hidden" in attributes:
         return False
     return not (tag == "input" or _UNSEEN.search(attributes.get("style", "")))
 
@@ -121,8 +123,11 @@ def parse(source: str) -> Element:
             tree.start(tag)
             attributes = _attributes(mark[3])
             start = attributes.get("start", "1")
-            element = Element(tag, _visible(tag, attributes), int(start) if re.fullmatch("[0-9]{1,9}", start) else 1)
+            drawn = tree.counts["svg"] or tree.counts["math"]
+            element = Element(tag, _visible(tag, attributes) and not (drawn and tag in UNDRAWN), int(start) if re.fullmatch("[0-9]{1,9}", start) else 1)
             tree.add(element)
+            if (drawn or tag in ("svg", "math")) and mark[3].endswith("/"):
+                continue
             if tag in RAW:
                 end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(source, at)
                 element.children.append(html.unescape(source[at : end.start() if end else len(source)]))
@@ -183,7 +188,7 @@ def render(nodes: list[Element | str], tables: int = 0) -> str:
         elif node.tag == "br":
             out.due, out.space = out.due + bool(out.parts), False
         elif node.seen:
-            if lines := 2 if node.tag in APART else 1 if node.tag in BLOCK else 0:
+            if lines := 2 if node.tag in APART else 1 if node.tag in BLOCK or node.tag == "text" else 0:
                 out.feed(lines)
                 waiting.append(lambda lines=lines: out.feed(lines))
             if node.tag == "table" and tables < DEEPEST_TABLE:
@@ -211,6 +216,8 @@ def table(node: Element, tables: int) -> str:
         part = waiting.pop()
         if isinstance(part, Element) and part.seen and part.tag == "tr":
             cells = [c for c in part.children if isinstance(c, Element) and c.seen]
+            # Browsers move text between cells before the table.
+            loose.extend(c for c in part.children if isinstance(c, str))
             rows.append([_SPACE.sub(" ", render(c.children, tables)) for c in cells])
         elif isinstance(part, Element) and part.seen and (part is node or part.tag in ("thead", "tbody", "tfoot")):
             waiting.extend(reversed(part.children))

@@ -310,6 +310,9 @@ def test_loser_tree_merges_runs():
         ("<head><title>t</title><style>p{}</style></head><script>if(a<b){}</script><div hidden>x</div>seen&amp;", "seen&"),
         ("<div style='display: none'>x<p>y</div><pre>a\n  b</pre>", "a\n  b"),
         ("a < b </nothing> <", "a < b <"),
+        ("<table><tr><td>a</td>stray<td>b</td></tr></table>", "stray\na  b"),
+        ("<b aria-hidden=true>seen</b> <math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>no</annotation></math>", "seen x=1"),
+        ("<svg><title/><defs><text>no</text></defs><path d='M0'/><text>one</text><text>two</text></svg>", "one\ntwo"),
         ("", ""),
         (None, None),
     ],
