@@ -208,6 +208,14 @@ def test_runs_reach_the_recall_at_every_depth():
         assert met.mean() > 0.998
 
 
+def test_crowded_buckets_are_split_without_loss(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "SMALL", 2)
+    draw = random.Random(15)
+    texts = [f"{text} {prose(draw, 2)}" for text in (prose(draw, 90), prose(draw, 90)) for _ in range(6)]
+    found = by_id(jaccard_join.similar_documents(table(spark, texts)))
+    assert [(found[i]["class"], found[i].n_links) for i in range(12)] == [(i // 6 * 6, 5) for i in range(12)]
+
+
 def test_one_row_of_each_class_stays_whatever_its_key(spark):
     draw = random.Random(13)
     texts = [prose(draw, 60) for _ in range(5)]
