@@ -4,10 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from parcelpulse.llm import decontamination, html_text, jaccard_join, line_dedup, mixing, personal_data, quality_classifier, quality_rules, substring_dedup, web_archive
+from parcelpulse.llm import collocations, decontamination, html_text, jaccard_join, line_dedup, mixing, personal_data
+from parcelpulse.llm import quality_classifier, quality_rules, substring_dedup, url_filter, web_archive, whitening
 from parcelpulse.plans.workspace import run_dir
 from parcelpulse.sources import read_table
 
+#: English pages of one domain are kept from its main host only; two language sections of another go.
+URL_RULES = [
+    url_filter.Rule(True, "com"),
+    url_filter.Rule(False, "example.com", "/en/"),
+    url_filter.Rule(True, "www.example.com", "/en/"),
+    url_filter.Rule(False, "net", "/es/"),
+    url_filter.Rule(False, "net", "/fr/"),
+]
+
 
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's rule counts and whether weighted rule votes keep it."""
@@ -73,3 +83,22 @@ def page_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         key("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", key("refers_to").alias("refers_to"), "url_key", "captured_at"
     )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2000 phrases whose words attract each other most."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))
+
+
+def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, by URL_RULES or by the models they teach."""
+    return url_filter.judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first eight whitened components of every embedding, one row each."""
+    white = whitening.whiten(read_table(spark, data_dir, "embeddings"))
+    components = F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "part")
+    return white.select("vec_id", components, "n", "deviation", "identity_error").select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "part.whitened", "part.explained", "identity_error"
+    )
