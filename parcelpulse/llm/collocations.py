@@ -2,12 +2,13 @@
 
 Frequent phrases are found by Toivonen's method. A sample proposes frequent phrases. One pass
 over all texts then counts, exactly, every proposed phrase and the proposals' border: phrases
-that weren't proposed though all their parts were. Where the border or a single word turns out
-frequent after all, the sample missed something; phrases that this makes possible are counted
-in a further pass, until nothing new is frequent. The result is the same for any sample.
+that weren't proposed though all their parts were. Where the border turns out frequent after
+all, the sample missed something, and a further pass counts all phrases, of any length, that
+this makes possible. Nothing can be missing then, so the result is the same for any sample.
 
-Phrases are counted by their text. Their hashes only tell, through a filter of fixed size,
-which phrases are worth counting; an overfull filter costs time, never a result.
+These passes count hashes, which is cheap. They can only count too many, so the phrases they
+find are counted once more by their text. Filters of fixed size tell the passes what to count;
+an overfull filter costs time, never a result.
 """
 
 from __future__ import annotations
@@ -22,13 +23,13 @@ from parcelpulse.llm.staging import stage
 
 LONGEST = 3
 #: Share of the texts that proposes phrases, and how often it must hold a phrase to propose it.
-#: One that occurs 10 times in as many texts is proposed with a probability of 0.95.
-SAMPLE, SAMPLE_COUNT = 0.4, 2
-#: Phrases are counted within blocks of this size before they leave a task.
-BLOCK_BYTES = 4 << 20
-_ROWS_PER_BATCH = 1 << 17
-_SCHEMA = "lang string, phrase string, size int, hash bigint, n bigint"
+#: One that occurs 10 times in as many texts is proposed with a probability of 0.62.
+SAMPLE, SAMPLE_COUNT = 0.3, 3
+#: This many phrases, repeats included, are counted together before they leave a task.
+_TOGETHER = 1 << 21
+_PARTS = 64
 
+_ODD = np.uint64(1)
 _BREAK = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 _APART = _BREAK | np.isin(np.arange(256), list(b" \t"))
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -67,62 +68,90 @@ class _Block:
 
 
 def _either(filters: list[HashFilter], hashes: np.ndarray) -> np.ndarray:
-    return np.logical_or.reduce([f.may_hold(hashes) for f in filters])
+    return np.logical_or.reduce([f.may_hold(hashes) for f in filters]) if filters else np.zeros(len(hashes), bool)
 
 
-def _count(texts: DataFrame, longest: int, known: list[HashFilter]) -> DataFrame:
-    """Phrases of up to `longest` words and how often each occurs, by language.
+def _blocks(batches, block_bytes=ts.BLOCK_BYTES):
+    for batch, data, offsets in ts.blocks(batches, "text", block_bytes):
+        yield batch, _Block(data, offsets, batch.column("lang_hash").to_numpy().view(np.uint64))
+
+
+def _count_hashes(texts: DataFrame, longest: int, known: list[HashFilter]) -> DataFrame:
+    """`hash` and `n` of phrases of up to `longest` words; hashes of LONGEST words are odd, others even.
 
     Without filters every phrase is counted. With one, so are all single words, and the
     longer phrases whose parts (the phrase without its last and without its first word) it
-    may hold. With more, only what the last filter adds to those before it is counted.
-    A phrase of no words stands for all words of a language.
+    may hold. With two, all phrases are counted that the second one makes possible: those
+    whose parts either filter may hold or are counted themselves, unless the first sufficed.
     """
 
-    def chosen(left, right):
-        if not known:
-            return np.ones(len(left), bool)
-        now = _either(known, left) & _either(known, right)
-        return now & ~(_either(known[:-1], left) & _either(known[:-1], right)) if known[1:] else now
-
     def run(batches):
-        for batch, data, offsets in ts.blocks(batches, "text", BLOCK_BYTES):
-            lang_hash = batch.column("lang_hash").to_numpy().view(np.uint64)
-            block = _Block(data, offsets, lang_hash)
-            parts, part_at = lang_hash[block.row], np.arange(len(block.row))
-            groups = [] if known[1:] else [(0, parts, part_at)]
-            for size in range(1, longest + 1):
-                hashes, first = block.phrases(size)
-                if size > 1:
-                    left = np.searchsorted(part_at, first)
-                    new = chosen(parts[left], parts[left + 1]) if len(left) else np.zeros(0, bool)
-                    groups.append((size, hashes[new], first[new]))
-                elif not known[1:]:
-                    groups.append((size, hashes, first))
-                parts, part_at = hashes, first
-            for size, hashes, first in groups:
-                found, where, n = np.unique(hashes, return_index=True, return_counts=True)
-                for k in range(0, len(found), _ROWS_PER_BATCH):
-                    some = slice(k, k + _ROWS_PER_BATCH)
-                    at = first[where[some]]
-                    columns = [
-                        batch.column("lang").take(pa.array(block.row[at])), block.spell(at, size), pa.array(np.full(len(at), size, np.int32)),
-                        pa.array(found[some].view(np.int64)), pa.array(n[some]),
-                    ]
-                    yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "size", "hash", "n"])
-
-    return texts.mapInArrow(run, _SCHEMA).groupBy("lang", "phrase", "size", "hash").agg(F.sum("n").alias("n"))
+        for hashes in _gathered(phrases(block) for _, block in _blocks(batches)):
+            found, n = np.unique(hashes, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["hash", "n"])
+
+    def phrases(block):
+        hashes, begins = block.phrases(1)
+        found = [] if known[1:] else [hashes & ~_ODD]
+        usable, sufficed = _either(known, hashes), _either(known[:1], hashes)
+        for size in range(2, longest + 1):
+            hashes, first = block.phrases(size)
+            left = np.searchsorted(begins, first)
+            new = np.ones(len(first), bool)
+            if known and len(first):
+                new = usable[left] & usable[left + 1]
+            if known[1:] and len(first):
+                new &= ~(sufficed[left] & sufficed[left + 1])
+            found.append(hashes[new] & ~_ODD | np.uint64(size == LONGEST))
+            if size < longest:
+                usable, sufficed, begins = _either(known, hashes), _either(known[:1], hashes), first
+                if known[1:]:
+                    usable |= new
+        return found
+
+    return texts.mapInArrow(run, "hash bigint, n bigint").groupBy("hash").agg(F.sum("n").alias("n"))
+
+
+def _gathered(lists):
+    """The arrays of several lists joined, about _TOGETHER values at a time."""
+    held = []
+    for arrays in lists:
+        held += arrays
+        if sum(map(len, held)) > _TOGETHER:
+            yield np.concatenate(held)
+            held = []
+    if held:
+        yield np.concatenate(held)
 
 
 def _missed(phrases: DataFrame, known: list[HashFilter]) -> DataFrame:
-    """The hashes that no filter may hold."""
+    """Hashes of phrases that longer ones may hold and that no filter knows."""
 
     def run(batches):
         for batch in batches:
             hashes = batch.column("hash").to_numpy()
             yield pa.RecordBatch.from_arrays([pa.array(hashes[~_either(known, hashes)])], ["hash"])
 
-    return phrases.select("hash").mapInArrow(run, "hash bigint")
+    return phrases.where(F.col("hash") % 2 == 0).select("hash").mapInArrow(run, "hash bigint")
+
+
+def _count_texts(texts: DataFrame, wanted: HashFilter) -> DataFrame:
+    """`lang`, `phrase` and `n` of the phrases that the filter may hold, and of the phrase of no words."""
+
+    def run(batches):
+        for batch, block in _blocks(batches, 2 * ts.BLOCK_BYTES):
+            lang_hash = batch.column("lang_hash").to_numpy().view(np.uint64)
+            for size in range(LONGEST + 1):
+                hashes, first = block.phrases(size) if size else (lang_hash[block.row], np.arange(len(block.row)))
+                if size:
+                    held = wanted.may_hold(hashes)
+                    hashes, first = hashes[held], first[held]
+                _, where, n = np.unique(hashes, return_index=True, return_counts=True)
+                at = first[where]
+                columns = [batch.column("lang").take(pa.array(block.row[at])), block.spell(at, size), pa.array(n)]
+                yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "n"])
+
+    return texts.mapInArrow(run, "lang string, phrase string, n bigint").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
 def frequent_phrases(docs: DataFrame, at_least: int = 10, text: str = "text", lang: str = "lang", seed: int = 0) -> DataFrame:
@@ -135,16 +164,16 @@ def frequent_phrases(docs: DataFrame, at_least: int = 10, text: str = "text", la
     """
     name = F.coalesce(F.col(f"`{lang}`"), F.lit("und"))
     texts = docs.select(name.alias("lang"), F.col(f"`{text}`").alias("text"), F.xxhash64(name).alias("lang_hash"))
-    proposed = _count(texts.where(F.rand(seed) < SAMPLE), LONGEST - 1, []).where((F.col("n") >= SAMPLE_COUNT) & (F.col("size") > 0))
+    proposed = _count_hashes(texts.where(F.rand(seed) < SAMPLE), LONGEST - 1, []).where(F.col("n") >= SAMPLE_COUNT)
     known = [HashFilter(proposed, "hash")]
-    found = None
-    while True:
-        counted = stage(_count(texts, LONGEST, known).where(F.col("n") >= at_least), "frequent_phrases")
-        found = counted if found is None else found.union(counted)
-        missed = _missed(counted.where(F.col("size").between(1, LONGEST - 1)), known)
-        if missed.isEmpty():
-            return found.drop("hash")
+    enough = F.col("n") >= at_least
+    found = stage(_count_hashes(texts, LONGEST, known).where(enough), "frequent_phrase_hashes")
+    missed = _missed(found, known)
+    if not missed.isEmpty():
         known.append(HashFilter(missed, "hash"))
+        found = found.union(stage(_count_hashes(texts, LONGEST, known).where(enough), "frequent_phrase_hashes"))
+    size = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
+    return stage(_count_texts(texts, HashFilter(found, "hash")).where(enough).withColumn("size", size), "frequent_phrases")
 
 
 def _words(start: Column | int, size: Column | int) -> Column:
@@ -174,6 +203,10 @@ def collocations(docs: DataFrame, at_least: int = 10, top: int = 2000, text: str
     score = F.call_function("div", 1000000 * wide["a"] * wide["a"], wide["l"] * wide["r"])
     scored = cuts.groupBy("lang", "phrase", "a").agg(F.min(F.struct(score.alias("score"), "cut", "l", "r")).alias("least"))
     order = W.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = scored.select("lang", "phrase", "a", "least.l", "least.r", "least.score").withColumn("rank", F.row_number().over(order).cast("bigint"))
+    scored = scored.select("lang", "phrase", "a", "least.l", "least.r", "least.score")
+    # A language's phrases are first ranked in parts, so that its last task sees few of them.
+    part = W.partitionBy("lang", F.pmod(F.hash("phrase"), F.lit(_PARTS))).orderBy(F.desc("score"), F.desc("a"), "phrase")
+    best = scored.withColumn("rank", F.row_number().over(part)).where(F.col("rank") <= top)
+    ranked = best.withColumn("rank", F.row_number().over(order).cast("bigint"))
     totals = found.where("size = 0").select("lang", "n")
     return ranked.where(F.col("rank") <= top).join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
