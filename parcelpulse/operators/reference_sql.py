@@ -23,6 +23,7 @@ SAME_RESULT_AS = {
     "run_diagnostics": "headline_kpis",
     "reliability_daily_run": "headline_kpis",
     "cost_roi_report": "roi_by_scenario",
+    "answer_sql_text": "failures_by_distance",
     "ingest_raw_export": "raw_export_as_text",
     "scan_raw_export": "raw_export_as_text",
     "duplicate_scan_report": "duplicate_scan_report",

@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import cleaning, costs, diagnostics, measures, quality, timeliness
+from ..operators import cleaning, costs, diagnostics, measures, quality, risk, rollout, timeliness
 from ..schema import EXPORT_FILE_SCHEMA
 from ..sources import csv_io, headline, read_export, read_table
-from . import batch_jobs
+from . import batch_jobs, region_dashboard
 from .clean_store import merge_by_extraction_day
+from .sql_text import answer_sql_text
 from .workspace import run_dir
 
 # The regions chosen on the dashboard's region slicer in the published report view.
@@ -205,6 +206,24 @@ ORDER BY failure_count DESC, failure_reason_code ASC NULLS LAST
 """
 
 
+# Does distance drive failures? One row per band of 100 miles.
+FAILURES_BY_DISTANCE_SQL = """
+SELECT d.distance_miles - d.distance_miles % 100 AS from_miles,
+       COUNT(*) AS deliveries,
+       COUNT(CASE WHEN d.delivery_status LIKE 'Failed%' THEN 1 END) AS failures,
+       SUM(c.unit_cost) AS failure_cost
+FROM deliveries d
+LEFT JOIN failure_costs c ON c.failure_reason_code = d.failure_reason_code AND d.delivery_status LIKE 'Failed%'
+GROUP BY d.distance_miles - d.distance_miles % 100
+"""
+
+
+def failures_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """FAILURES_BY_DISTANCE_SQL answered over clean deliveries and failure costs."""
+    tables = {"deliveries": clean_from(spark, data_dir), "failure_costs": read_table(spark, data_dir, "failure_costs")}
+    return answer_sql_text(spark, FAILURES_BY_DISTANCE_SQL, tables)
+
+
 def late_delivery_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.late_delivery_by_carrier(clean_from(spark, data_dir))
 
@@ -340,6 +359,15 @@ def roi_by_scenario(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fix_rollout_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which regions and carriers get the fix first under each adoption scenario."""
+    return rollout.fix_rollout_plan(
+        clean_from(spark, data_dir),
+        read_table(spark, data_dir, "failure_costs"),
+        read_table(spark, data_dir, "roi_scenarios"),
+    )
+
+
 def raw_export_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export's lines with empty text as NULL, as they read back from CSV."""
     raw = read_export(spark, data_dir)
@@ -366,6 +394,25 @@ def export_bi_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch_jobs.read_bi_table(spark, out)
 
 
+def publish_region_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the region dashboard's tables and return every visual for every slicer choice."""
+    out = run_dir(spark, "region_dashboard")
+    region_dashboard.publish_region_dashboard(clean_from(spark, data_dir), out)
+    return region_dashboard.read_every_choice(spark, out)
+
+
+# Deliveries shipped from this day on are scored by what earlier ones taught.
+RISK_FROM = "2025-12-01"
+
+
+def failure_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn failure risks from deliveries shipped before RISK_FROM, store them, score the others."""
+    clean, path = clean_from(spark, data_dir), run_dir(spark, "failure_risk")
+    start = F.lit(RISK_FROM).cast("date")
+    risk.learn_failure_risk(clean.where(F.col("ship_date") < start)).write.parquet(path)
+    return risk.score_failure_risk(clean.where(F.col("ship_date") >= start), spark.read.parquet(path))
+
+
 def run_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch_jobs.run_diagnostics(clean_from(spark, data_dir), run_dir(spark, "diagnostics"))
 

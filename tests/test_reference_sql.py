@@ -80,6 +80,9 @@ REPORTS = {
     "publish_report_tables": tq.publish_report_tables,
     "cost_roi_report": tq.cost_roi_report,
     "sink_csv": tq.sink_csv,
+    "failures_by_distance": tq.failures_by_distance,
+    "fix_rollout_plan": tq.fix_rollout_plan,
+    "publish_region_dashboard": tq.publish_region_dashboard,
 }
 TABLES = ["delivery_export", "failure_costs", "roi_scenarios", "roi_grid", "carrier_quotes"]
 
