@@ -54,6 +54,36 @@ def test_scan_export_files_keeps_text_and_positions(spark, scratch):
     assert _sorted(scanned) == _sorted(golden_raw(spark))
 
 
+def test_quoted_breaks_and_blank_lines_keep_text_and_line_numbers(spark, scratch):
+    # Made-up records whose fields hold line breaks, quotes and separators.
+    fields = ['We\nst', 'a\r\nb', '"', 'x "y" z', ',\n",\n"', "\n", "  padded\t", "long " * 2000, "5\" pipe", None, "end\r"]
+    rows = [tuple(str(i) if k == 0 else fields[(i * k) % 11] for k in range(11)) for i in range(60)]
+    expected = {}
+    for ending in ("\n", "\r\n"):
+        path = f"{scratch}/landing/arrival={len(ending)}/p/f.csv"
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", newline="", encoding="utf-8") as fh:
+            out, at = csv.writer(fh, lineterminator=ending), 2
+            out.writerow(EXPORT_HEADER)
+            for i, row in enumerate(rows):
+                if i % 7 == 3:
+                    fh.write(ending + "  " + ending)
+                    at += 2
+                out.writerow(["" if v is None else v for v in row])
+                expected[str(len(ending)), at] = row
+                at += 1 + sum(v.count("\n") for v in row if v)
+            fh.write('a 12" rule, not quoted,' + ending + "last," + ending)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        found = scan_export_files(spark, f"{scratch}/landing").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    stray = [r for r in found if r.delivery_id in ('a 12" rule', "last")]
+    assert len(stray) == 4 and {r.order_id for r in stray} == {" not quoted", None}
+    assert {(r.arrival, r.source_line): tuple(r)[:11] for r in found if r not in stray} == expected
+
+
 def test_line_numbers_across_many_splits(spark, scratch):
     # Made-up lines, long enough that one file spans many splits.
     rows = [(str(i), "o", "r" * 50, "c", "", "", "", "Delivered", "", "Y", "1") for i in range(3000)]
