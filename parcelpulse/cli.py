@@ -18,7 +18,7 @@ import logging
 
 from pyspark.sql import SparkSession
 
-from .operators import cleaning
+from .operators import cleaning, diagnostics
 from .plans import batch_jobs, daily_run
 from .sources import read_export, read_table
 from .streaming import reliability_stream
@@ -82,11 +82,11 @@ def main(argv: list[str] | None = None) -> None:
             read_table(spark, args.tables, "roi_grid"),
         ).show(truncate=False)
     elif args.command == "stream":
-        store = reliability_stream.run_reliability_stream(
-            spark, args.landing, f"{args.work}/store", f"{args.work}/checkpoint", args.max_files_per_trigger
+        clean = reliability_stream.run_reliability_stream(
+            spark, args.landing, f"{args.work}/clean_parts", f"{args.work}/checkpoint", args.max_files_per_trigger
         )
-        reliability_stream.live_hotspots(store).show(truncate=False)
-        reliability_stream.live_carrier_kpis(store).show(truncate=False)
+        diagnostics.failure_by_region_carrier(clean).show(truncate=False)
+        reliability_stream.live_carrier_kpis(clean).show(truncate=False)
 
 
 if __name__ == "__main__":

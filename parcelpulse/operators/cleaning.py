@@ -106,19 +106,20 @@ def dedup_by_key(raw: DataFrame) -> DataFrame:
     return first_per_key(lines, ["delivery_id"], SOURCE_ORDER)
 
 
-def clean_deliveries(raw: DataFrame, keep_source: bool = False) -> DataFrame:
+def clean_deliveries(raw: DataFrame, keep_source: bool = False, within: Sequence[str] = ()) -> DataFrame:
     """The typed deliveries table: one row per usable delivery id.
 
     Lines whose id is not usable are dropped. Among an id's lines, prefer one whose
     clean region is known, then the first in source order. `keep_source` also keeps
-    the chosen line's extracted_at, source_file and source_line.
+    the chosen line's extracted_at, source_file and source_line. With `within`, a line is
+    chosen for each value of these columns, which are kept too.
     """
     # The explicit NULL test is pushed into the scan; the id rule itself is a regex.
     present = raw.where(F.col("delivery_id").isNotNull())
     lines = present.withColumn("_id", usable_id("delivery_id")).where(F.col("_id").isNotNull())
     lines = lines.withColumn("_unknown_region", is_unknown_label("region"))
-    first = first_per_key(lines, ["_id"], ["_unknown_region", *SOURCE_ORDER])
-    kept = SOURCE_ORDER if keep_source else []
+    first = first_per_key(lines, ["_id", *within], ["_unknown_region", *SOURCE_ORDER])
+    kept = [*(SOURCE_ORDER if keep_source else []), *within]
     # The id computed before the shuffle is the output id, so the table is known to be
     # hash-partitioned by delivery_id and later joins or groupings on it reuse that.
     typed = [F.col("_id").alias("delivery_id"), *_typed_fields(first, None, clean_labels=True)[1:]]

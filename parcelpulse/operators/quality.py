@@ -83,12 +83,10 @@ def validate_deliveries(clean: DataFrame) -> DataFrame:
     return clean.select("delivery_id", F.explode(F.array_compact(F.array(*rules))).alias("rule"))
 
 
-def quarantine_bad_rows(raw: DataFrame) -> DataFrame:
-    """Export lines cleaning cannot use or trust, one row per (line, reason).
+def line_faults() -> Column:
+    """Why cleaning cannot use or trust an export line: an array of bad_id, missing_date,
+    bad_date and unknown_status, empty for a good line."""
 
-    bad_id, missing_date, bad_date and unknown_status. A line that landed twice gives
-    each reason once; the raw id text is kept.
-    """
     def blank(c: str) -> Column:
         return F.coalesce(trim_spaces(c), F.lit("")) == ""
 
@@ -101,12 +99,15 @@ def quarantine_bad_rows(raw: DataFrame) -> DataFrame:
         F.when(reduce(lambda a, b: a | b, [unparseable(c) for c in DATE_FIELDS]), F.lit("bad_date")),
         F.when(~clean_label_or_unknown("delivery_status").isin(*KNOWN_STATUSES), F.lit("unknown_status")),
     ]
-    flagged = raw.select(
-        "source_file",
-        "source_line",
-        F.explode(F.array_compact(F.array(*reasons))).alias("reason"),
-        "delivery_id",
-    )
+    return F.array_compact(F.array(*reasons))
+
+
+def quarantine_bad_rows(raw: DataFrame) -> DataFrame:
+    """Export lines cleaning cannot use or trust, one row per line and reason.
+
+    A line that landed twice gives each reason once; the raw id text is kept.
+    """
+    flagged = raw.select("source_file", "source_line", F.explode(line_faults()).alias("reason"), "delivery_id")
     return flagged.dropDuplicates(["source_file", "source_line", "reason"])
 
 

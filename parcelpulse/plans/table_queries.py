@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from ..operators import cleaning, costs, diagnostics, measures, quality, risk, rollout, timeliness
 from ..schema import EXPORT_FILE_SCHEMA
 from ..sources import csv_io, headline, read_export, read_table
-from . import batch_jobs, region_dashboard
-from .clean_store import merge_by_extraction_day
+from . import batch_jobs, clean_parts, landing, quarantine, region_dashboard
 from .sql_text import answer_sql_text
 from .workspace import run_dir
 
@@ -431,16 +430,33 @@ def cost_roi_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# A backfill over the whole export groups up to a month of extraction days per commit.
-BACKFILL_DAYS_PER_COMMIT = 31
+def incremental_clean_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the export's best lines by extraction day and return the clean table they make."""
+    path = run_dir(spark, "clean_parts")
+    clean_parts.merge_days(read_export(spark, data_dir), path)
+    return clean_parts.read_clean(spark, path)
 
 
-def incremental_clean_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the export into a clean table store by extraction day, in date order."""
-    store = merge_by_extraction_day(
-        spark, read_export(spark, data_dir), run_dir(spark, "clean_store"), BACKFILL_DAYS_PER_COMMIT
-    )
-    return store.table()
+# A recall: every file extracted on these UTC days, both included, is withdrawn.
+RECALLED_DAYS = ("2025-11-03", "2025-11-09")
+
+
+def retract_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the export, withdraw the files of RECALLED_DAYS and return the corrected clean table."""
+    landed, clean = run_dir(spark, "landing"), run_dir(spark, "clean_parts")
+    landing.land_lines(read_export(spark, data_dir), landed)
+    clean_parts.merge_days(landing.read_landed(spark, landed), clean)
+    recalled = clean_parts.extraction_day().between(*RECALLED_DAYS)
+    landing.withdraw_files(landing.read_landed(spark, landed).where(recalled), landed)
+    clean_parts.merge_days(landing.read_landed(spark, landed), clean)
+    return clean_parts.read_clean(spark, clean)
+
+
+def quarantine_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined lines and the good line, if any, that later or earlier made up for each."""
+    path = run_dir(spark, "quarantine")
+    quarantine.update_ledger(read_export(spark, data_dir), path)
+    return quarantine.read_ledger(spark, path)
 
 
 def sink_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,6 +80,8 @@ REPORTS = {
     "publish_report_tables": tq.publish_report_tables,
     "cost_roi_report": tq.cost_roi_report,
     "sink_csv": tq.sink_csv,
+    "incremental_clean_merge": tq.incremental_clean_merge,
+    "quarantine_ledger": tq.quarantine_ledger,
     "failures_by_distance": tq.failures_by_distance,
     "fix_rollout_plan": tq.fix_rollout_plan,
     "publish_region_dashboard": tq.publish_region_dashboard,
@@ -119,11 +121,12 @@ def test_report_matches_reference(spark, tables, name):
     assert _rows(got) == _rows(want)
 
 
-def test_incremental_merge_equals_whole_clean(spark, data_root):
-    folder = f"{data_root}/sf0.001"
-    merged = tq.incremental_clean_merge(spark, folder).collect()
-    whole = tq.clean_deliveries(spark, folder).collect()
-    assert _rows(merged) == _rows(whole)
+def test_recalled_files_leave_as_if_they_had_never_landed(spark, tables):
+    folder, con = tables
+    first, last = tq.RECALLED_DAYS
+    kept = f"(SELECT * FROM delivery_export WHERE CAST(extracted_at AT TIME ZONE 'UTC' AS DATE) NOT BETWEEN '{first}' AND '{last}')"
+    want = con.execute(reference_sql("clean_deliveries").replace("FROM delivery_export", f"FROM {kept}")).fetchall()
+    assert _rows(tq.retract_export_files(spark, folder).collect()) == _rows(want)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

@@ -6,12 +6,12 @@ import csv
 import datetime as dt
 import os
 
+import pytest
 from golden import golden_raw, golden_rows
 from pyspark.sql import functions as F
 
 from parcelpulse.operators import cleaning, diagnostics
-from parcelpulse.plans import landing
-from parcelpulse.plans.clean_store import CleanTableStore, merge_by_extraction_day
+from parcelpulse.plans import batch_jobs, clean_parts, daily_run, landing, quarantine
 from parcelpulse.schema import CLEAN_SCHEMA, EXPORT_FILE_SCHEMA, EXPORT_HEADER
 from parcelpulse.sources import (
     read_export_csv,
@@ -144,45 +144,11 @@ def test_landing_is_resumable(spark, scratch):
     assert _sorted(landing.read_landed(spark, table)) == _sorted(golden_raw(spark))
 
 
-def test_store_merge_is_order_free_and_idempotent(spark, scratch):
-    raw = golden_raw(spark)
-    whole = _sorted(cleaning.clean_deliveries(raw))
-    later = raw.where("source_file LIKE '%21.csv'")
-    earlier = raw.where("source_file LIKE '%20.csv'")
-    store = CleanTableStore(spark, f"{scratch}/store")
-    assert store.merge(later, "b")
-    assert store.merge(earlier, "a")
-    assert not store.merge(earlier, "a")
-    assert _sorted(store.table()) == whole
-    counts = store.grain().agg(F.sum("n")).first()[0]
-    assert counts == 10
-    by_day = merge_by_extraction_day(spark, raw, f"{scratch}/days")
-    assert _sorted(by_day.table()) == whole
-    resumed = merge_by_extraction_day(spark, raw, f"{scratch}/days")
-    assert len(resumed.commits()) == len(by_day.commits())
-
-
-def test_stream_restart_gives_same_table(spark, scratch):
-    root = f"{scratch}/landing"
-    rows = golden_rows()
-    _write_export(f"{root}/arrival=001/export/plant_1/deliveries_20251020.csv", rows[:10], rows[0][13])
-    store_root, checkpoint = f"{scratch}/store", f"{scratch}/checkpoint"
-    reliability_stream.run_reliability_stream(spark, root, store_root, checkpoint, max_files_per_trigger=1)
-    _write_export(f"{root}/arrival=002/export/plant_1/deliveries_20251021.csv", rows[10:], rows[10][13])
-    store = reliability_stream.run_reliability_stream(spark, root, store_root, checkpoint, max_files_per_trigger=1)
-    assert _sorted(store.table()) == _sorted(cleaning.clean_deliveries(golden_raw(spark)))
-    hot = reliability_stream.live_hotspots(store, min_support=3)
-    assert [tuple(r) for r in hot.collect()] == [("Mid-Atlantic", "Carrier B", 3, 2, 66.67), ("West", "Carrier A", 4, 1, 25.0)]
-    kpis = {r.carrier: r for r in reliability_stream.live_carrier_kpis(store).collect()}
-    assert kpis["Carrier B"].total_deliveries == 3 and kpis["Carrier B"].failures == 2
-
-
 def test_export_schema_is_all_text():
     assert all(f.dataType.simpleString() == "string" for f in EXPORT_FILE_SCHEMA.fields)
 
 
 def test_bi_table_region_slice_reads_only_its_folder(spark, data_root, scratch):
-    from parcelpulse.plans import batch_jobs
     from parcelpulse.sources import read_export
 
     clean = cleaning.clean_deliveries(read_export(spark, f"{data_root}/odd"))
@@ -196,58 +162,92 @@ def test_bi_table_region_slice_reads_only_its_folder(spark, data_root, scratch):
         assert "PartitionFilters: [isnotnull(region_part" in plan
 
 
-def test_store_layers_compact_and_keep_counts_exact(spark, scratch):
-    from parcelpulse.plans.batch_jobs import reliability_grain
-
-    raw = golden_raw(spark)
-    store = CleanTableStore(spark, f"{scratch}/layered", track_counts=True, buckets=4, max_layers=2)
-    # Batches out of source order, one line each for the first few.
-    for i, cond in enumerate(["source_line = 12 OR source_line = 3", "source_line < 3", "source_line BETWEEN 4 AND 8", "source_line > 8"]):
-        assert store.merge(raw.where(cond), f"part-{i}")
-    assert any(c["batch"].startswith("compaction@") for c in store.commits())
-    assert len(store.layers()) <= 2
-    assert _sorted(store.table()) == _sorted(cleaning.clean_deliveries(raw))
-    live = store.grain().groupBy().agg(F.sum("n")).first()[0]
-    assert live == 10
-    want = reliability_grain(cleaning.clean_deliveries(raw))
-    assert _sorted(store.grain().select(*want.columns)) == _sorted(want)
-    reopened = CleanTableStore(spark, f"{scratch}/layered", track_counts=True)
-    assert _sorted(reopened.table()) == _sorted(cleaning.clean_deliveries(raw))
-    assert not reopened.merge(raw.where("source_line > 8"), "part-3")
-
-
-def test_stream_merges_much_older_files_and_new_checkpoints(spark, scratch):
-    root, store_root = f"{scratch}/landing", f"{scratch}/store"
-    rows = golden_rows()
-    _write_export(f"{root}/arrival=001/export/plant_1/deliveries_20251021.csv", rows[10:], rows[10][13])
-    reliability_stream.run_reliability_stream(spark, root, store_root, f"{scratch}/first")
-    # The other file is older than any default age limit, and a new checkpoint numbers its batches from 0 again.
-    late = f"{root}/arrival=002/export/plant_1/deliveries_20251020.csv"
-    _write_export(late, rows[:10], rows[0][13] - dt.timedelta(days=20))
-    reliability_stream.run_reliability_stream(spark, root, store_root, f"{scratch}/first")
-    third = f"{scratch}/more/arrival=003/export/plant_1/deliveries_20251022.csv"
-    new = ("99887766554", *rows[0][1:])
-    _write_export(third, [new], rows[10][13])
-    store = reliability_stream.run_reliability_stream(spark, f"{scratch}/more", store_root, f"{scratch}/second")
-    want = {r.delivery_id for r in cleaning.clean_deliveries(golden_raw(spark)).collect()} | {99887766554}
-    assert {r.delivery_id for r in store.table().collect()} == want
-    assert store.grain().agg(F.sum("n")).first()[0] == len(want)
-
-
-def test_day_merge_takes_files_that_arrive_for_a_committed_day(spark, scratch):
-    raw = golden_raw(spark).withColumn("extracted_at", F.lit("2025-10-20 08:00:00").cast("timestamp"))
-    raw = raw.withColumn("source_file", F.concat("source_file", (F.col("source_line") % 2).cast("string")))
-    merge_by_extraction_day(spark, raw.where("source_line % 2 = 0"), f"{scratch}/late_day")
-    store = merge_by_extraction_day(spark, raw, f"{scratch}/late_day")
-    assert _sorted(store.table()) == _sorted(cleaning.clean_deliveries(raw))
-
-
 def test_bi_table_takes_labels_of_any_length_and_script(spark, scratch):
-    from parcelpulse.plans import batch_jobs
-
     clean = cleaning.clean_deliveries(golden_raw(spark))
     labels = ["中" * 100, "Note " * 1000]
     clean = clean.withColumn("region", F.element_at(F.array(*map(F.lit, labels)), (F.col("delivery_id") % 2 + 1).cast("int")))
     batch_jobs.export_bi_table(clean, f"{scratch}/long")
     for label in labels:
         assert _sorted(batch_jobs.read_bi_table(spark, f"{scratch}/long", [label])) == _sorted(clean.where(F.col("region") == label))
+
+
+def test_days_merge_in_any_order_and_only_when_changed(spark, scratch):
+    raw = golden_raw(spark).cache()
+    early, late = raw.where("source_file LIKE '%20.csv'"), raw.where("source_file LIKE '%21.csv'")
+    assert clean_parts.merge_days(late, scratch) == ["2025-10-21"]
+    assert clean_parts.merge_days(late.union(early.where("source_line > 5")), scratch) == ["2025-10-20"]
+    # More lines of a stored day, then nothing new.
+    assert clean_parts.merge_days(raw, scratch) == ["2025-10-20"]
+    assert clean_parts.merge_days(raw, scratch) == []
+    assert _sorted(clean_parts.read_clean(spark, scratch)) == _sorted(cleaning.clean_deliveries(raw))
+    # A day that has lost all its lines.
+    assert clean_parts.merge_days(early, scratch) == ["2025-10-21"]
+    assert _sorted(clean_parts.read_clean(spark, scratch)) == _sorted(cleaning.clean_deliveries(early))
+
+
+def test_withdrawn_files_can_be_replaced_and_withdrawn_again(spark, scratch):
+    raw, table = golden_raw(spark), f"{scratch}/landed"
+    landing.land_lines(raw, table)
+    late = raw.where("source_file LIKE '%21.csv'")
+    for _ in range(2):
+        landing.withdraw_files(late, table)
+        assert _sorted(landing.read_landed(spark, table)) == _sorted(raw.where("source_file LIKE '%20.csv'"))
+    corrected = late.withColumn("extracted_at", F.expr("extracted_at + INTERVAL 2 DAYS"))
+    landing.land_lines(corrected, table)
+    assert _sorted(landing.read_landed(spark, table)) == _sorted(raw.where("source_file LIKE '%20.csv'").union(corrected))
+
+
+def test_ledger_entries_close_when_a_good_line_is_stored(spark, scratch, monkeypatch):
+    raw = golden_raw(spark).cache()
+    bad = raw.where("delivery_id = '1'").withColumn("ship_date", F.lit("TBD")).withColumn("source_file", F.lit("bad.csv")).cache()
+    first = bad.where("source_line = 2 AND extracted_at < '2025-10-21'")
+    quarantine.update_ledger(first, scratch)
+    entry = lambda: [tuple(r)[2:6] for r in quarantine.read_ledger(spark, scratch).where("source_file = 'bad.csv'").collect()]
+    assert entry() == [("bad_date", 1, None, None)]
+    both = first.union(raw.where("source_file LIKE '%21.csv'"))
+    # A stop after the faulty lines were written.
+    write = quarantine.write_parts
+    monkeypatch.setattr(quarantine, "write_parts", lambda rows, days, path: write(rows, days, path) if path.endswith("faulty") else 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        quarantine.update_ledger(both, scratch)
+    monkeypatch.setattr(quarantine, "write_parts", write)
+    assert quarantine.update_ledger(both, scratch) == ["2025-10-21"]
+    assert entry() == [("bad_date", 1, "export/plant_1/deliveries_20251021.csv", 2)]
+    assert quarantine.update_ledger(both, scratch) == []
+    assert [r.ship_date for r in quarantine.read_quarantined(spark, scratch).collect()] == ["TBD"]
+
+
+def test_stream_takes_old_files_restarts_and_new_checkpoints(spark, scratch):
+    root, clean_path = f"{scratch}/landing", f"{scratch}/clean"
+    rows = golden_rows()
+    run = reliability_stream.run_reliability_stream
+    _write_export(f"{root}/arrival=001/export/plant_1/deliveries_20251021.csv", rows[10:], rows[10][13])
+    run(spark, root, clean_path, f"{scratch}/first", max_files_per_trigger=1)
+    # Older than any default age limit of a file stream.
+    _write_export(f"{root}/arrival=002/export/plant_1/deliveries_20251020.csv", rows[:10], rows[0][13] - dt.timedelta(days=20))
+    clean = run(spark, root, clean_path, f"{scratch}/first", max_files_per_trigger=1)
+    assert _sorted(clean) == _sorted(cleaning.clean_deliveries(golden_raw(spark)))
+    hot = diagnostics.failure_by_region_carrier(clean, min_support=3)
+    assert [tuple(r) for r in hot.collect()] == [("Mid-Atlantic", "Carrier B", 3, 2, 66.67), ("West", "Carrier A", 4, 1, 25.0)]
+    kpis = {r.carrier: r for r in reliability_stream.live_carrier_kpis(clean).collect()}
+    assert kpis["Carrier B"].total_deliveries == 3 and kpis["Carrier B"].failures == 2
+    # A new checkpoint numbers its micro-batches from 0 again.
+    _write_export(f"{scratch}/more/arrival=003/export/plant_1/deliveries_20251022.csv", [("99887766554", *rows[0][1:])], rows[10][13])
+    clean = run(spark, f"{scratch}/more", clean_path, f"{scratch}/second")
+    assert clean.count() == 11
+
+
+def test_daily_run_resumes_after_a_stop_at_any_step(spark, data_root, scratch, monkeypatch):
+    root, work = f"{scratch}/landing", f"{scratch}/work"
+    _land_golden(root)
+    parameters = [spark.read.parquet(f"{data_root}/sf0.001/{t}.parquet") for t in ("failure_costs", "roi_scenarios", "roi_grid")]
+    steps = [(landing, "record_arrivals"), (clean_parts, "write_parts"), (batch_jobs, "run_diagnostics"), (batch_jobs, "publish_report_tables")]
+    for module, step in steps:
+        with monkeypatch.context() as stop:
+            stop.setattr(module, step, lambda *_: 1 / 0)
+            with pytest.raises(ZeroDivisionError):
+                daily_run.reliability_daily_run(spark, root, work, *parameters)
+    want = _sorted(diagnostics.headline_kpis(cleaning.clean_deliveries(golden_raw(spark))))
+    for _ in range(2):
+        assert _sorted(daily_run.reliability_daily_run(spark, root, work, *parameters)) == want
+    assert _sorted(spark.read.parquet(f"{work}/clean")) == _sorted(cleaning.clean_deliveries(golden_raw(spark)))
