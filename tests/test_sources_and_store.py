@@ -251,3 +251,13 @@ def test_daily_run_resumes_after_a_stop_at_any_step(spark, data_root, scratch, m
     for _ in range(2):
         assert _sorted(daily_run.reliability_daily_run(spark, root, work, *parameters)) == want
     assert _sorted(spark.read.parquet(f"{work}/clean")) == _sorted(cleaning.clean_deliveries(golden_raw(spark)))
+
+
+def test_clean_table_is_counted_while_it_is_written(spark, scratch):
+    raw = golden_raw(spark)
+    raw.union(raw.limit(1).withColumn("delivery_id", F.lit("N/A"))).write.parquet(f"{scratch}/raw")
+    counts = batch_jobs.write_clean_deliveries(spark.read.parquet(f"{scratch}/raw"), f"{scratch}/clean")
+    assert counts == batch_jobs.CleanCounts(raw_rows=13, unusable_id_rows=1, clean_rows=10)
+    assert counts.removed_copies == 2
+    empty = batch_jobs.write_clean_deliveries(spark.read.parquet(f"{scratch}/raw").limit(0), f"{scratch}/none")
+    assert empty == batch_jobs.CleanCounts(0, 0, 0)
