@@ -47,27 +47,57 @@ def fingerprints(data: np.ndarray, offsets: np.ndarray, sizes: tuple[int, ...] =
     }
 
 
-def tiles(doc_at: np.ndarray, item_at: np.ndarray, run: int) -> list[tuple[int, int, int]]:
-    """Greedy tiling of two token lists, given the starts of all shared runs of `run` tokens.
+def shared_runs(places: list[tuple[np.ndarray, np.ndarray]], run: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Length, start in the item and start in the document of every longest shared run.
+
+    `places` holds, for each shared run of `run` tokens, where the document and where the item
+    have it. Runs are followed along the item, so at no time are all pairs of places held.
+    """
+    doc_at = {int(j): docs for docs, items in places for j in items}
+    none = np.zeros(0, np.int64)
+    docs = begins = none
+    found, last = [], -1
+
+    def ended(over):
+        length = last - begins[over] + run
+        found.append((length, begins[over], docs[over] - length + run))
+
+    for j in sorted(doc_at):
+        now = np.sort(doc_at[j]).astype(np.int64)
+        where = np.minimum(np.searchsorted(now, docs + 1), len(now) - 1)
+        goes_on = (now[where] == docs + 1) & (last == j - 1)
+        ended(~goes_on)
+        begun = np.full(len(now), j, np.int64)
+        begun[where[goes_on]] = begins[goes_on]
+        docs, begins, last = now, begun, j
+    ended(np.ones(len(docs), bool))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def tiles(places: list[tuple[np.ndarray, np.ndarray]], run: int) -> list[tuple[int, int, int]]:
+    """Greedy tiling of a document and an item that share the runs in `places` (see `shared_runs`).
 
     Returns (length, start in the item, start in the document), longest first; equal lengths
     in item order. No token of either side is in two tiles.
     """
-    order = np.lexsort((item_at, doc_at - item_at))
-    doc_at, item_at = doc_at[order], item_at[order]
-    breaks = np.flatnonzero((np.diff(doc_at - item_at) != 0) | (np.diff(item_at) != 1)) + 1
-    begins = np.concatenate([[0], breaks]).astype(int)
-    lengths = np.diff(np.concatenate([begins, [len(doc_at)]])) + run - 1
-    waiting = [(-int(n), int(i), int(d)) for n, i, d in zip(lengths, item_at[begins], doc_at[begins])]
-    heapq.heapify(waiting)
+    lengths, item_at, doc_at = shared_runs(places, run)
+    order = np.lexsort((doc_at, item_at, -lengths))
+    whole = ((-int(lengths[i]), int(item_at[i]), int(doc_at[i])) for i in order)
+    parts: list[tuple[int, int, int]] = []
     used_item, used_doc, made = set(), set(), []
-    while waiting:
-        length, item, doc = heapq.heappop(waiting)
+    open_tokens = {j + k for _, items in places for j in items.tolist() for k in range(run)}
+    following = next(whole, None)
+    while open_tokens and (following or parts):
+        if parts and (following is None or parts[0] < following):
+            length, item, doc = heapq.heappop(parts)
+        else:
+            (length, item, doc), following = following, next(whole, None)
         free = [item + k not in used_item and doc + k not in used_doc for k in range(-length)]
         if all(free):
             made.append((-length, item, doc))
             used_item.update(range(item, item - length))
             used_doc.update(range(doc, doc - length))
+            open_tokens.difference_update(range(item, item - length))
             continue
         begin = None
         for k, is_free in enumerate([*free, False]):
@@ -75,7 +105,7 @@ def tiles(doc_at: np.ndarray, item_at: np.ndarray, run: int) -> list[tuple[int,
                 begin = k
             elif not is_free and begin is not None:
                 if k - begin >= run:
-                    heapq.heappush(waiting, (begin - k, item + begin, doc + begin))
+                    heapq.heappush(parts, (begin - k, item + begin, doc + begin))
                 begin = None
     return made
 
@@ -102,18 +132,20 @@ def shared_passages(docs: DataFrame, items: DataFrame, key: str = "doc_id", text
         held = known.may_hold(found["hash"])
         return {name: found[name][held] for name in ("row", "at", "hash")}
 
+    # Places meet as lists: a repetitive text and item would make a row of every pair of places.
     seeds = scan_texts(lower(docs, key, text), ["key", "version"], "text", {"at": "int", "hash": "bigint"}, candidates)
+    seeds = seeds.groupBy("key", "version", "hash").agg(F.collect_set("at").alias("doc_at"))
+    lists = items.groupBy("hash", "run", "n_tokens", "item").agg(F.collect_set("item_at").alias("item_at"))
     pairs = (
-        seeds.join(items, "hash").groupBy("key", "version", "item", "n_tokens", "run")
-        .agg(F.collect_set(F.struct(F.col("at").alias("doc_at"), "item_at")).alias("shared"))
+        seeds.join(lists, "hash").groupBy("key", "version", "item", "n_tokens", "run")
+        .agg(F.collect_list(F.struct("doc_at", "item_at")).alias("shared"))
     )
 
     def tile(batches):
         for batch in batches:
             found = []
             for shared, run in zip(batch.column("shared"), batch.column("run").to_pylist()):
-                starts = shared.values
-                found.append(tiles(starts.field(0).to_numpy(), starts.field(1).to_numpy(), run))
+                found.append(tiles([(p["doc_at"].values.to_numpy(), p["item_at"].values.to_numpy()) for p in shared], run))
             lengths = pa.array([sum(t[0] for t in x) for x in found], pa.int32())
             covered = pc.divide(lengths.cast(pa.float64()), batch.column("n_tokens").cast(pa.float64()))
             columns = [batch.column("key"), batch.column("version"), batch.column("item"), pa.array(map(len, found), pa.int32()), covered]

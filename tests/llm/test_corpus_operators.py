@@ -158,12 +158,21 @@ def test_tiling_finds_reordered_items(spark):
     assert decontamination.contaminated(docs, items.limit(0)).count() == 0
 
 
+def test_repetitive_texts_and_items_meet_as_lists_of_places(spark):
+    docs = table(spark, ["same " * 400_000, "same other " * 50_000, ""])
+    items = spark.createDataFrame([(1, "same " * 60), (2, "other same " * 30)], "item_id int, text string")
+    found = by_id(decontamination.contaminated(docs, items))
+    assert {i: (r.item, r.covered, r.n_tiles) for i, r in found.items()} == {0: (1, 1.0, 1), 1: (2, 1.0, 1)}
+    assert decontamination.contaminated(docs.limit(0), items).collect() == []
+
+
 def test_tiles_never_overlap():
     draw = np.random.default_rng(0)
     for _ in range(50):
         a, b = draw.integers(0, 2, 40), draw.integers(0, 2, 30)
         starts = np.array([(i, j) for i in range(38) for j in range(28) if (a[i : i + 3] == b[j : j + 3]).all()])
-        tiles = decontamination.tiles(starts[:, 0], starts[:, 1], 3)
+        places = [(starts[starts[:, 1] == j, 0], np.array([j])) for j in np.unique(starts[:, 1])]
+        tiles = decontamination.tiles(places, 3)
         in_item = [j + k for n, j, _ in tiles for k in range(n)]
         in_doc = [i + k for n, _, i in tiles for k in range(n)]
         assert len(set(in_item)) == len(in_item) and len(set(in_doc)) == len(in_doc)
@@ -321,6 +330,10 @@ def test_loser_tree_merges_runs():
         ("<table><tr><td>a</td>stray<td>b</td></tr></table>", "stray\na  b"),
         ("<b aria-hidden=true>seen</b> <math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>no</annotation></math>", "seen x=1"),
         ("<svg><title/><defs><text>no</text></defs><path d='M0'/><text>one</text><text>two</text></svg>", "one\ntwo"),
+        ("<table><tr><th colspan=2>Wide heading<th>C<tr><td>a<td>bb<td>c</table>", "Wide heading  C\na  bb         c"),
+        ("<table><tr><td rowspan=2>r<td>1<td>2<tr><td>3<td>4<tr><td>5</table>", "r  1  2\n   3  4\n5"),
+        ("<table><tr><td><h1>Head</h1><p>Text<ul><li>a<li>b</ul><td>side<tr><td>x<td>y</table>", "Head\n\nText\n\n- a\n- b\nside\nx  y"),
+        ("<table><tr><td>a<td><table><tr><td>in<td>ner</table></table>", "a  in  ner"),
         ("", ""),
         (None, None),
     ],
@@ -329,6 +342,23 @@ def test_page_layout(page, text):
     assert html_text.page_text(page) == text
 
 
+def test_long_cells_do_not_widen_all_rows():
+    long, wide = "x" * 100_000, "<td>c" * 1_000
+    page = f"<table><tr><td>{long}<td>b" + "<tr><td>a<td>b" * 2_000 + f"<tr>{wide}" + "<tr><td colspan=999><td>z" * 2_000 + "</table>"
+    text = html_text.page_text(page)
+    assert len(text) < 1_000_000 and text.startswith(long + "  b\na  b\n") and text.endswith("z")
+
+
+def test_pages_keep_their_rows_and_columns(spark):
+    rows = [(1, "<p>a", "old"), (1, "<p>a", "old"), (2, None, None), (None, "", "t")]
+    pages = spark.createDataFrame(rows, "page int, html string, text string")
+    found = html_text.extract_text(pages)
+    assert found.columns == ["page", "text"]
+    assert sorted(map(repr, found.collect())) == sorted(f"Row(page={i}, text={t!r})" for i, t in [(1, "a"), (1, "a"), (2, None), (None, "")])
+    assert html_text.extract_text(pages.limit(0), to="html").columns == ["page", "text", "html"]
+    assert html_text.extract_text(pages.limit(0)).collect() == []
+
+
 def test_deeply_nested_pages_are_read():
     for tag in ("<div>", "<ul><li>", "<table><tr><td>"):
         assert html_text.page_text(tag * 3_000 + "x").strip(" -") == "x"
