@@ -40,8 +40,8 @@ CLOSES = {
 TABLE_PARTS = frozenset("table thead tbody tfoot tr td th".split())
 #: End tags of inline elements don't reach past these.
 WALLS = frozenset("td th table".split())
-#: Tables nested deeper are laid out as plain blocks.
-DEEPEST_TABLE = 20
+#: A cell longer than this doesn't widen its column, and no cell is moved further right than that.
+WIDEST_CELL, FURTHEST = 60, 240
 
 _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>", re.S)
 _ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
@@ -55,6 +55,10 @@ class Element:
     seen: bool = True
     start: int = 1
     children: list[Element | str] = field(default_factory=list)
+    # Columns and rows that a table cell takes up.
+    span: tuple[int, int] = (1, 1)
+    # A table's text, once it is laid out.
+    text: str = ""
 
 
 def _attributes(source: str) -> dict[str, str]:
@@ -74,6 +78,7 @@ class Tree:
         self.root = Element("html")
         self.open = [self.root]
         self.counts: Counter[str] = Counter()
+        self.tables: list[Element] = []
 
     def add(self, child: Element | str) -> None:
         self.open[-1].children.append(child)
@@ -107,8 +112,12 @@ class Tree:
             self.leave(*CLOSES[tag])
 
 
-def parse(source: str) -> Element:
-    """The element tree of a page. Any text is a page: unknown, unclosed and stray tags are accepted."""
+def _span(value: str | None, most: int) -> int:
+    return min(max(int(value), 1), most) if value and re.fullmatch("[0-9]{1,9}", value) else 1
+
+
+def parse(source: str) -> Tree:
+    """The element tree of a page and its tables, outer before inner ones. Any text is a page: unknown, unclosed and stray tags are accepted."""
     tree, at = Tree(), 0
     while at < len(source):
         mark = _MARKUP.search(source, at)
@@ -125,6 +134,10 @@ def parse(source: str) -> Element:
             start = attributes.get("start", "1")
             drawn = tree.counts["svg"] or tree.counts["math"]
             element = Element(tag, _visible(tag, attributes) and not (drawn and tag in UNDRAWN), int(start) if re.fullmatch("[0-9]{1,9}", start) else 1)
+            if tag in ("td", "th"):
+                element.span = _span(attributes.get("colspan"), 1000), _span(attributes.get("rowspan"), 65534)
+            if tag == "table":
+                tree.tables.append(element)
             tree.add(element)
             if (drawn or tag in ("svg", "math")) and mark[3].endswith("/"):
                 continue
@@ -134,7 +147,7 @@ def parse(source: str) -> Element:
                 at = end.end() if end else len(source)
             elif tag not in VOID:
                 tree.enter(element)
-    return tree.root
+    return tree
 
 
 class Layout:
@@ -172,8 +185,8 @@ class Layout:
         self.indent, self.bullet = self.indent[: len(self.indent) - len(bullet)], ""
 
 
-def render(nodes: list[Element | str], tables: int = 0) -> str:
-    """The text of all visible elements. Trees may be of any depth; `tables` lie around this one."""
+def render(nodes: list[Element | str]) -> str:
+    """The text of all visible elements. Trees may be of any depth; tables in them are laid out already."""
     out = Layout()
     # What is left to do, last first: nodes with their bullet, and calls that end an element.
     waiting: list = [(node, False, "") for node in reversed(nodes)]
@@ -191,9 +204,10 @@ def render(nodes: list[Element | str], tables: int = 0) -> str:
             if lines := 2 if node.tag in APART else 1 if node.tag in BLOCK or node.tag == "text" else 0:
                 out.feed(lines)
                 waiting.append(lambda lines=lines: out.feed(lines))
-            if node.tag == "table" and tables < DEEPEST_TABLE:
-                if rows := table(node, tables + 1):
-                    out.write(rows)
+            if node.tag == "table":
+                if node.text:
+                    out.write(node.text)
+                    node.text = ""
                 continue
             if bullet:
                 out.enter_item(bullet)
@@ -209,29 +223,73 @@ def render(nodes: list[Element | str], tables: int = 0) -> str:
     return "".join(out.parts)
 
 
-def table(node: Element, tables: int) -> str:
-    """The rows of a table; cells are padded to the width of their column and parted by two spaces."""
+def table(node: Element) -> str:
+    """The rows of a table.
+
+    Cells of one line stand under each other, parted by two spaces or more. In a row that has
+    a cell of several lines, as in tables that lay out a page, the cells follow one another.
+    """
     rows, loose, waiting = [], [], [node]
+    taken: dict[int, int] = {}
     while waiting:
         part = waiting.pop()
         if isinstance(part, Element) and part.seen and part.tag == "tr":
-            cells = [c for c in part.children if isinstance(c, Element) and c.seen]
             # Browsers move text between cells before the table.
             loose.extend(c for c in part.children if isinstance(c, str))
-            rows.append([_SPACE.sub(" ", render(c.children, tables)) for c in cells])
+            cells, column, below = [], 0, {c: n - 1 for c, n in taken.items() if n > 1}
+            for cell in part.children:
+                if isinstance(cell, Element) and cell.seen:
+                    while column in taken:
+                        column += 1
+                    wide, tall = cell.span
+                    cells.append((column, wide, render(cell.children)))
+                    if tall > 1:
+                        below |= dict.fromkeys(range(column, column + wide), tall - 1)
+                    column += wide
+            rows.append(cells)
+            taken = below
         elif isinstance(part, Element) and part.seen and (part is node or part.tag in ("thead", "tbody", "tfoot")):
             waiting.extend(reversed(part.children))
         else:
             loose.append(part)
-    above = render(loose, tables)
-    widths = [max(len(row[i]) for row in rows if i < len(row)) for i in range(max(map(len, rows), default=0))]
-    lines = ["  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip() for row in rows if any(row)]
-    return "\n".join([above] * bool(above) + lines)
+    above = render(loose)
+    flat = [not any("\n" in text for _, _, text in cells) for cells in rows]
+    widths: Counter[int] = Counter()
+    for cells, in_line in zip(rows, flat):
+        for column, wide, text in cells if in_line else []:
+            if wide == 1 and len(text) <= WIDEST_CELL:
+                widths[column] = max(widths[column], len(text))
+    columns = max((c[0] for cells in rows for c in cells), default=-1) + 1
+    for cells, in_line in zip(rows, flat):
+        for column, wide, text in cells if in_line else []:
+            if wide > 1 and len(text) <= WIDEST_CELL:
+                last = min(column + wide, columns) - 1
+                room = sum(widths[c] + 2 for c in range(column, last + 1) if widths[c]) - 2
+                widths[last] += max(len(text) - room, 0) if room > 0 else len(text)
+    starts, at = {}, 0
+    for column in range(columns):
+        starts[column] = min(at, FURTHEST)
+        at += widths[column] + 2 if widths[column] else 0
+    lines = [above]
+    for cells, in_line in zip(rows, flat):
+        line = ""
+        for column, _, text in cells:
+            if text and in_line:
+                line = (line and line + "  ").ljust(starts[column]) + text
+            elif text:
+                lines.append(text)
+        lines.append(line)
+    return "\n".join(filter(None, lines))
 
 
 def page_text(source: str | None) -> str | None:
     """The visible text of one page; NULL for NULL, empty if nothing is visible."""
-    return None if source is None else render([parse(source)])
+    if source is None:
+        return None
+    tree = parse(source)
+    for inner in reversed(tree.tables):
+        inner.text = table(inner)
+    return render([tree.root])
 
 
 def extract_text(pages: DataFrame, html_column: str = "html", to: str = "text") -> DataFrame:
