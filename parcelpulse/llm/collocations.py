@@ -47,7 +47,7 @@ class _Block:
         piece = np.cumsum(_BREAK[data])[starts]
         new = (np.diff(rows, prepend=-1) != 0) | (np.diff(piece, prepend=-1) != 0)
         self.piece = np.cumsum(new)
-        self.words = ts.Hasher(data).spans(starts, ends) ^ lang[rows]
+        self.words = ts.Hasher(data).whole(starts, ends) ^ lang[rows]
         self.starts = np.concatenate([[0], np.cumsum(ends - starts + 1)])
         self.text = np.full(self.starts[-1], 32, np.uint8)
         letters = np.ones(len(self.text), bool)

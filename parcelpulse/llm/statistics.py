@@ -29,7 +29,7 @@ def count_texts(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
     n = len(offsets) - 1
     starts, ends, rows = ts.words(data, offsets)
     hasher = ts.Hasher(data)
-    hashes = hasher.spans(starts, ends)
+    hashes = hasher.whole(starts, ends)
     in_word = np.zeros(len(data) + 1, np.int32)
     in_word[starts] = 1
     in_word[ends] -= 1
@@ -46,7 +46,7 @@ def count_texts(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
     words_before = np.searchsorted(starts, [line_starts, line_ends])
     full = words_before[1] > words_before[0]
     line_starts, line_ends, line_rows = line_starts[full], line_ends[full], line_rows[full]
-    again, _ = ts.repeated(hasher.spans(line_starts, line_ends), line_rows)
+    again, _ = ts.repeated(hasher.whole(line_starts, line_ends), line_rows)
     last_byte = data[ends[words_before[1][full] - 1] - 1] if full.any() else np.zeros(0, np.uint8)
     seen, _ = ts.repeated(hashes, rows)
     return {

@@ -8,6 +8,7 @@ white-space characters, whatever the language.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,6 +17,9 @@ import pyarrow as pa
 #: Texts are scanned in blocks of about this many bytes, which bounds a task's memory.
 BLOCK_BYTES = 1 << 20
 
+#: Texts of fewer bytes than this never share a hash because of a regular pattern.
+LONG_SPAN = 512
+
 WHITE_SPACE = np.zeros(256, bool)
 WHITE_SPACE[[9, 10, 11, 12, 13, 32]] = True
 
@@ -95,6 +99,7 @@ class Hasher:
             _powers[0] = _inverses[0] = 1
             np.multiply.accumulate(_powers, out=_powers)
             np.multiply.accumulate(_inverses, out=_inverses)
+        self.data = data
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_SYMBOLS[data] * _powers[: len(data)], out=self.sums[1:])
 
@@ -102,6 +107,17 @@ class Hasher:
         with np.errstate(over="ignore"):
             return mix((self.sums[ends] - self.sums[starts]) * _inverses[starts] + (ends - starts).astype(np.uint64))
 
+    def whole(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Like `spans`, for words or lines, which don't overlap.
+
+        Sums of powers may agree for long texts of a regular pattern, so those get a digest.
+        """
+        hashes = self.spans(starts, ends)
+        for i in np.flatnonzero(ends - starts >= LONG_SPAN):
+            digest = hashlib.blake2b(self.data[starts[i] : ends[i]].tobytes(), digest_size=8).digest()
+            hashes[i] = int.from_bytes(digest, "little")
+        return hashes
+
     def every(self, length: int) -> np.ndarray:
         """The hash of `spans` for every span of this length, by its start."""
         with np.errstate(over="ignore"):

@@ -53,6 +53,15 @@ def test_counts_equal_a_plain_count(spark):
         assert (row.n_dup_lines, row.n_repeat_words) == (len(lines) - len(set(lines)), len(repeated))
 
 
+def test_long_lines_of_a_regular_pattern_differ(spark):
+    # Each letter says whether the binary digits of its place hold an odd number of ones; the other line is its mirror.
+    line = "".join("ab"[i.bit_count() % 2] for i in range(4096))
+    mirror = line.translate(str.maketrans("ab", "ba"))
+    found = by_id(text_counts(table(spark, [f"{line}\n{mirror}", f"{line}\n{mirror}\n{line}"]), ["doc_id"]))
+    assert [found[i].n_dup_lines for i in (0, 1)] == [0, 1]
+    assert [found[i].n_distinct_words for i in (0, 1)] == [2, 2]
+
+
 def test_weighted_votes_find_junk_that_no_single_rule_decides(spark):
     draw = random.Random(2)
     good = [prose(draw, 80) for _ in range(120)]
