@@ -71,8 +71,8 @@ def _either(filters: list[HashFilter], hashes: np.ndarray) -> np.ndarray:
     return np.logical_or.reduce([f.may_hold(hashes) for f in filters]) if filters else np.zeros(len(hashes), bool)
 
 
-def _blocks(batches, block_bytes=ts.BLOCK_BYTES):
-    for batch, data, offsets in ts.blocks(batches, "text", block_bytes):
+def _blocks(batches):
+    for batch, data, offsets in ts.blocks(batches, "text"):
         yield batch, _Block(data, offsets, batch.column("lang_hash").to_numpy().view(np.uint64))
 
 
@@ -138,18 +138,31 @@ def _missed(phrases: DataFrame, known: list[HashFilter]) -> DataFrame:
 def _count_texts(texts: DataFrame, wanted: HashFilter) -> DataFrame:
     """`lang`, `phrase` and `n` of the phrases that the filter may hold, and of the phrase of no words."""
 
+    def found(batch, block):
+        lang_hash = batch.column("lang_hash").to_numpy().view(np.uint64)
+        for size in range(LONGEST + 1):
+            hashes, first = block.phrases(size) if size else (lang_hash[block.row], np.arange(len(block.row)))
+            if size:
+                held = wanted.may_hold(hashes)
+                hashes, first = hashes[held], first[held]
+            _, where, n = np.unique(hashes, return_index=True, return_counts=True)
+            at = first[where]
+            columns = [batch.column("lang").take(pa.array(block.row[at])), block.spell(at, size), pa.array(n)]
+            yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "n"])
+
+    def joined(parts):
+        total = pa.Table.from_batches(parts).group_by(["lang", "phrase"], use_threads=False).aggregate([("n", "sum")])
+        return total.select(["lang", "phrase", "n_sum"]).rename_columns(["lang", "phrase", "n"]).to_batches()
+
     def run(batches):
-        for batch, block in _blocks(batches, 2 * ts.BLOCK_BYTES):
-            lang_hash = batch.column("lang_hash").to_numpy().view(np.uint64)
-            for size in range(LONGEST + 1):
-                hashes, first = block.phrases(size) if size else (lang_hash[block.row], np.arange(len(block.row)))
-                if size:
-                    held = wanted.may_hold(hashes)
-                    hashes, first = hashes[held], first[held]
-                _, where, n = np.unique(hashes, return_index=True, return_counts=True)
-                at = first[where]
-                columns = [batch.column("lang").take(pa.array(block.row[at])), block.spell(at, size), pa.array(n)]
-                yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "n"])
+        parts = []
+        for batch, block in _blocks(batches):
+            parts.extend(found(batch, block))
+            if sum(map(len, parts)) > _TOGETHER // 2:
+                yield from joined(parts)
+                parts = []
+        if parts:
+            yield from joined(parts)
 
     return texts.mapInArrow(run, "lang string, phrase string, n bigint").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
