@@ -83,9 +83,11 @@ def plan_shards(blocks: dict[int, np.ndarray], targets: np.ndarray, shards: int,
     return [(*at, to) for at, to in where.items()]
 
 
-def draw_mixture(docs: DataFrame, weights: Sequence[float], key: str, source: str = "source", text: str = "text", most: float = 3, seed: int = 0) -> DataFrame:
+def draw_mixture(docs: DataFrame, weights: Sequence[float], key: str, source: str = "source", text: str = "text", most: float = 3, seed: int = 0, shards: int | None = None) -> DataFrame:
     """`key` and `source` of every row with its size in words, and the shards that draw it.
 
+    Without a number of `shards`, one holds about WORDS_PER_SHARD words.
+
     Sources are ranked by code point, NULL last, and take the weights in turn, repeating.
     Together they give as many words as the corpus has; none gives more than `most` times
     its own, and no document is drawn more often than `most`, rounded up. `source_size` and
@@ -111,7 +113,7 @@ def draw_mixture(docs: DataFrame, weights: Sequence[float], key: str, source: st
     words = {rank: np.array([w for _, w in found], np.int64) for rank, found in words.items()}
     sizes = np.array([words[rank].sum() for rank in range(len(names))])
     targets = share_out(sizes, np.resize(np.array(weights, float), len(names)), most)
-    shards = max(1, round(sizes.sum() / WORDS_PER_SHARD))
+    shards = shards or max(1, round(sizes.sum() / WORDS_PER_SHARD))
     plan = [(rank, int(numbers[rank][at]), to) for rank, at, to in plan_shards(words, targets, shards, seed)]
 
     drawn = spark.createDataFrame(plan, "rank int, block int, shards array<int>")

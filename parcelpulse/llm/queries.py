@@ -37,9 +37,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each document is drawn when sources are mixed to weights 5, 2, 1, repeating."""
-    drawn = mixing.draw_mixture(read_table(spark, data_dir, "documents"), weights=(5, 2, 1), key="doc_id")
-    return drawn.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"))
+    """Which of eight shards draw each document when sources are mixed to weights 5, 2, 1, repeating."""
+    drawn = mixing.draw_mixture(read_table(spark, data_dir, "documents"), weights=(5, 2, 1), key="doc_id", shards=8)
+    return drawn.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"), "shards")
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -107,6 +107,13 @@ def test_mixture_meets_targets_and_never_overdraws(spark):
     again = mixing.draw_mixture(docs.repartition(7), (5, 2, 1), "doc_id").collect()
     assert {r.doc_id: r.shards for r in again} == {r.doc_id: r.shards for r in drawn}
     assert mixing.mix(docs, (5, 2, 1), "doc_id").count() == sum(r.times for r in drawn)
+    # Every shard is a sample of the whole mixture, so it holds all sources in about their shares.
+    parts = mixing.draw_mixture(docs, (5, 2, 1), "doc_id", shards=4).collect()
+    assert {r.doc_id: len(r.shards) for r in parts} == {r.doc_id: r.times for r in drawn}
+    held = collections.Counter((r.source, shard) for r in parts for shard in r.shards for _ in range(r.size))
+    for source in {r.source for r in parts if r.shards and r.size}:
+        taken = [held[source, shard] for shard in range(4)]
+        assert min(taken) > 0 and max(taken) < 0.5 * sum(taken)
     assert mixing.draw_mixture(docs.limit(0), (5, 2, 1), "doc_id").count() == 0
 
 
