@@ -14,7 +14,7 @@ from parcelpulse.llm.scans import scan_texts
 COUNTS = (
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_closed_lines",
     "n_upper", "n_lower", "n_digits", "n_marks", "n_short_words", "n_capital_words", "n_distinct_words",
-)
+)
 
 _CODE = np.arange(256)
 _SYMBOL = np.isin(_CODE, list(b"#*$%&|<>"))

@@ -119,7 +119,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule], key: str = "page_id", url: s
     rows = rows.select(
         "*", first(lambda r: r.name).cast("string").alias("rule"), first(lambda r: r.allow).cast("boolean").alias("allow"),
         (F.pmod(F.xxhash64("text"), F.lit(HELD_BACK)) == 0).alias("held_back"), F.monotonically_increasing_id().alias("row"),
-    )
+    )
     rows = stage(rows, "ruled_urls")
 
     weights = stage(character_weights(rows.select("text", F.when(~F.col("held_back"), F.col("allow")).alias("allow"))), "url_weights")

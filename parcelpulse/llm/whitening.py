@@ -130,4 +130,4 @@ def whiten(rows: DataFrame, id: str = "vec_id", vector: str = "embedding", compo
     return usable.select("id", "same").join(white, "same").select(
         F.col("id").alias(id), F.lit(n).cast("bigint").alias("n"), "deviation", F.concat("whitened", padding).alias("whitened"),
         F.lit(shares).cast("array<double>").alias("explained"), F.lit(error).alias("identity_error"),
-    )
+    )
