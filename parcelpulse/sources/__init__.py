@@ -1,7 +1,7 @@
 """Sources and sinks: export CSV files, typed CSV, headline text and Parquet tables."""
 
 from .csv_io import CSV_WRITE_OPTIONS, scan_text_csv, scan_typed_csv, sink_csv
-from .export_files import CSV_OPTIONS, read_export_csv, scan_export_files, scan_raw_export, with_line_numbers
+from .export_files import CSV_OPTIONS, scan_export_files, scan_raw_export, with_line_numbers
 from .headline import headline_lines, read_text_lines, scan_headline_kv, sink_headline_kv
 from .tables import read_export, read_table
 
@@ -10,7 +10,6 @@ __all__ = [
     "CSV_WRITE_OPTIONS",
     "headline_lines",
     "read_export",
-    "read_export_csv",
     "read_table",
     "read_text_lines",
     "scan_export_files",

@@ -14,7 +14,6 @@ from parcelpulse.operators import cleaning, diagnostics
 from parcelpulse.plans import batch_jobs, clean_parts, daily_run, landing, quarantine
 from parcelpulse.schema import CLEAN_SCHEMA, EXPORT_FILE_SCHEMA, EXPORT_HEADER
 from parcelpulse.sources import (
-    read_export_csv,
     scan_export_files,
     scan_headline_kv,
     scan_text_csv,
@@ -92,10 +91,10 @@ def test_line_numbers_across_many_splits(spark, scratch):
     previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
     try:
-        scan = read_export_csv(spark, path).withColumn("_file", F.col("_metadata.file_path"))
+        scan = spark.read.text(path).withColumn("_file", F.col("_metadata.file_path"))
         assert scan.rdd.getNumPartitions() > 5
-        numbered = with_line_numbers(scan).select(F.col("Delivery_ID").cast("int").alias("i"), "source_line")
-        assert all(r.source_line == r.i + 2 for r in numbered.collect())
+        numbered = with_line_numbers(scan, first_line=1).select(F.split("value", ",")[0].alias("id"), "source_line").collect()
+        assert sorted((r.source_line, r.id) for r in numbered) == [(1, "Delivery_ID"), *((i + 2, str(i)) for i in range(3000))]
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
 
