@@ -13,6 +13,9 @@ occurs only with the value and near 0 for a common word.
 Most values stand in one text only, which is no evidence. So words are also measured against
 the group a value belongs to: the domain of an address, the area of a phone number, the
 network of an IP address, the issuer of a card.
+
+Credentials have no pattern of their own, but the name they are assigned to gives them away:
+`api_key: "…"`. They are protected like the other values, but belong to no group.
 """
 
 from __future__ import annotations
@@ -47,7 +50,11 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NO_DIGIT = re.compile(r"[^0-9]+")
-_TERM = re.compile(r"[^\W\d_]{3,}")
+_SECRET = re.compile(
+    r"(?i:token|secret|passw(?:or)?d|(?:api|access|private)[_-]?key)[A-Za-z0-9_-]{0,32}"
+    r"[\"']?\x20{0,8}[:=]\x20{0,8}[\"']?([A-Za-z0-9+/_.~-]{12,}={0,2})"
+)
+_TERM = re.compile(r"[^\W_]{3,}")
 
 
 def emails(text: str) -> Iterator[tuple[int, int]]:
@@ -83,8 +90,18 @@ def personal_values(text: str) -> dict[str, list[tuple[int, int]]]:
     }
 
 
+def secrets(text: str) -> list[tuple[int, int]]:
+    """Spans of credentials: values with letters and digits that are assigned to a telling name."""
+    return [m.span(1) for m in _SECRET.finditer(text) if any(map(str.isdigit, m[1])) and any(map(str.isalpha, m[1]))]
+
+
+def protected_values(text: str) -> dict[str, list[tuple[int, int]]]:
+    """`personal_values`, then credentials as kind `secret`."""
+    return personal_values(text) | {"secret": secrets(text)}
+
+
 def group_of(kind: str, value: str) -> str:
-    """What a value shares with others from the same place."""
+    """What a personal value shares with others from the same place."""
     if kind == "email":
         return value[value.rindex("@") :].lower()
     if kind == "ip":
@@ -112,24 +129,25 @@ def _hash_lists(lists: list[list[str] | set[str]]) -> pa.ListArray:
 
 def find_values(docs: DataFrame, key: str, text: str) -> DataFrame:
     """One row for each row of `docs`: counts by kind and spans, and hashes of its values, their groups and, if it has any, all words."""
-    made = ", ".join(f"n_{kind} bigint" for kind in KINDS)
+    made = ", ".join(f"n_{kind} bigint" for kind in (*KINDS, "secret"))
     lists = ("exact", "groups", "words")
-    schema = f"key {docs.schema[key].dataType.simpleString()}, version bigint, {made}, base_sha256 string, base string, " + ", ".join(f"{c} array<bigint>" for c in lists)
+    schema = f"key {docs.schema[key].dataType.simpleString()}, version bigint, {made}, base_sha256 string, values string, " + ", ".join(f"{c} array<bigint>" for c in lists)
 
     def scan(batches):
         for batch in batches:
             for part, _, _ in ts.blocks([batch], "text"):
-                counts, spans, exact, groups, words = [], [], [], [], []
+                counts, digests, spans, exact, groups, words = [], [], [], [], [], []
                 for text in part.column("text").to_pylist():
-                    found = personal_values(text or "")
-                    counts.append([len(found[kind]) for kind in KINDS])
-                    spans.append(",".join(f"{kind}:{a}:{b}" for kind in KINDS for a, b in found[kind]))
-                    exact.append({text[a:b].lower() for kind in KINDS for a, b in found[kind]})
+                    found = protected_values(text or "")
+                    counts.append([len(places) for places in found.values()])
+                    base = ",".join(f"{kind}:{a}:{b}" for kind in KINDS for a, b in found[kind])
+                    digests.append(hashlib.sha256(base.encode()).hexdigest())
+                    spans.append(",".join(f"{kind}:{a}:{b}" for kind, places in found.items() for a, b in places))
+                    exact.append({text[a:b].lower() for places in found.values() for a, b in places})
                     groups.append({group_of(kind, text[a:b]) for kind in KINDS for a, b in found[kind]})
                     words.append(terms(text) if spans[-1] else ())
-                digests = [hashlib.sha256(s.encode()).hexdigest() for s in spans]
                 counts = [pa.array(c) for c in np.array(counts, np.int64).T]
-                names = ["key", "version", *(f"n_{kind}" for kind in KINDS), "base_sha256", "base", *lists]
+                names = ["key", "version", *(f"n_{kind}" for kind in (*KINDS, "secret")), "base_sha256", "values", *lists]
                 hashed = [_hash_lists(some) for some in (exact, groups, words)]
                 yield pa.RecordBatch.from_arrays([part.column("key"), part.column("version"), *counts, pa.array(digests), pa.array(spans), *hashed], names)
 
@@ -187,7 +205,7 @@ def find_words(docs: DataFrame, key: str, text: str, wanted: HashFilter) -> Data
 def _places(text: str, words: dict[str, int]) -> dict[str, list[dict[str, int]]]:
     """Where each word stands outside of values; nowhere if the text holds no value."""
     places = {word: [] for word in words}
-    taken = sorted(span for spans in personal_values(text).values() for span in spans)
+    taken = sorted(span for spans in protected_values(text).values() for span in spans)
     if taken:
         begins, reach = [a for a, _ in taken], list(accumulate((b for _, b in taken), max))
         for word in _TERM.finditer(text):
@@ -238,10 +256,11 @@ def revealing_words(docs: DataFrame, found: DataFrame, key: str, text: str) -> D
 
 
 def personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row for each row of `docs`: `key`, `version`, n_email, n_ip, n_card, n_phone, base_sha256, spans.
+    """One row for each row of `docs`: `key`, `version`, n_email, n_ip, n_card, n_phone, base_sha256, spans, n_secret.
 
     `spans` lists kind:start:end (code points, end exclusive) by kind, then start, comma-joined:
-    first the patterns' finds, then as kind `word` the words anywhere in the text that reveal them.
+    first the patterns' finds, then credentials as kind `secret`, then as kind `word` the words
+    anywhere in the text that reveal one of these.
     `base_sha256` digests the patterns' part. NULL and empty texts hold nothing. `version` is a
     hash of the text; rows equal in key and text have equal results.
     """
@@ -253,8 +272,8 @@ def personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     )
     rows = found.join(words, F.col("key").eqNullSafe(F.col("word_key")) & (F.col("version") == F.col("word_version")), "left")
     more = F.transform("revealing", lambda w: F.concat(F.lit("word:"), w["begin"], F.lit(":"), w["end"]))
-    spans = F.concat_ws(",", F.when(F.col("base") != "", F.col("base")), F.array_join(more, ","))
-    return rows.select(F.col("key").alias(key), "version", *[f"n_{kind}" for kind in KINDS], "base_sha256", spans.alias("spans"))
+    spans = F.concat_ws(",", F.when(F.col("values") != "", F.col("values")), F.array_join(more, ","))
+    return rows.select(F.col("key").alias(key), "version", *[f"n_{kind}" for kind in KINDS], "base_sha256", spans.alias("spans"), "n_secret")
 
 
 def mask(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

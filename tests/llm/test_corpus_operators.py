@@ -305,6 +305,26 @@ def test_words_far_from_values_reveal_their_group(spark):
     assert [masked[i].text for i in range(10, 70)] == texts[10:]
 
 
+def test_credentials_and_the_words_that_reveal_them_are_masked(spark):
+    # Made-up credentials, in five texts the same one.
+    draw = random.Random(13)
+    texts = [f"Host vault7x is up. {prose(draw, 30)} deploy_token = \"9f3kq81zz0ab4c\" {prose(draw, 5)}" for _ in range(5)]
+    texts += ["apiKey: 'AB12cd34EF56gh78==' and password=hunter2hunter2", "Mail a@b.example, secret: f00-ba4-f00-ba4"]
+    plain = ["The password: unforgettable, said she.", "token = 5", "Our token economy: 123456789012", "secret=" * 5_000, "token" * 20_000]
+    texts += plain + [f"{prose(draw, 30)} Host is up." for _ in range(40)]
+    docs = table(spark, texts)
+    found = by_id(personal_data.personal_data(docs))
+    assert [found[i].n_secret for i in range(12)] == [1] * 5 + [2, 1] + [0] * 5
+    # The digest covers the four patterns only.
+    assert found[0].base_sha256 == hashlib.sha256(b"").hexdigest()
+    assert (found[6].n_email, found[6].base_sha256) == (1, hashlib.sha256(b"email:5:16").hexdigest())
+    assert found[6].spans == "email:5:16,secret:26:41"
+    masked = by_id(personal_data.mask(docs))
+    assert all(masked[i].text.startswith("Host [word] is up. ") and '= "[secret]" ' in masked[i].text for i in range(5))
+    assert masked[5].text == "apiKey: '[secret]' and password=[secret]"
+    assert [masked[i].text for i in range(7, len(texts))] == texts[7:]
+
+
 def test_no_word_reveals_a_value_that_all_texts_hold(spark):
     # A made-up contact address in the footer of every page.
     texts = [f"Page {i} of the catalogue. Contact: info@shop.example" for i in range(4)]
