@@ -23,6 +23,7 @@ from ..functions import (
     utc_wall_clock,
 )
 from ..schema import (
+    CLEAN_COLUMNS,
     DATE_FIELDS,
     DELIVERED_LATE,
     DELIVERED_STATUSES,
@@ -31,7 +32,7 @@ from ..schema import (
     SOURCE_ORDER,
     UNKNOWN,
 )
-from .cleaning import clean_lines
+from .cleaning import clean_deliveries, clean_lines
 
 
 def _rule(name: str, holds: Column) -> Column:
@@ -263,3 +264,23 @@ def approx_distinct_ids(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
         .groupBy("extract_month")
         .agg(F.count(F.lit(1)).alias("lines"), F.approx_count_distinct("_id", rsd).alias("approx_distinct_ids"))
     )
+
+
+def lost_line_matches(raw: DataFrame) -> DataFrame:
+    """For each export line without a usable id, the deliveries whose cleaned facts equal its own.
+
+    An unknown region agrees with any. `delivery_id` is set if exactly one delivery matches;
+    with no match, the clean table lacks the line's delivery. Deliveries with equal facts are
+    counted before they meet the lines, so a fact that many share stays a few rows.
+    """
+    facts = [c for c in CLEAN_COLUMNS if c not in ("delivery_id", "region")]
+    lines = clean_lines(raw.where(usable_id("delivery_id").isNull())).dropDuplicates(["source_file", "source_line"])
+    known = clean_deliveries(raw).groupBy(*facts, "region").agg(F.count(F.lit(1)).alias("n"), F.min("delivery_id").alias("id"))
+    lines, known = lines.drop("delivery_id").alias("line"), known.alias("known")
+    agree = (F.col("line.region") == F.col("known.region")) | (F.col("line.region") == UNKNOWN) | (F.col("known.region") == UNKNOWN)
+    for c in facts:
+        agree &= F.col(f"line.{c}").eqNullSafe(F.col(f"known.{c}"))
+    matches = F.coalesce(F.sum("n"), F.lit(0))
+    return lines.join(known, agree, "left").groupBy("source_file", "source_line").agg(
+        matches.alias("matches"), F.when(matches == 1, F.min("id")).alias("delivery_id")
+    )

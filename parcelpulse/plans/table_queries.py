@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import cleaning, costs, diagnostics, measures, quality, risk, rollout, timeliness
+from ..operators import cleaning, costs, diagnostics, failure_analysis, measures, quality, risk, rollout, timeliness
 from ..schema import EXPORT_FILE_SCHEMA
 from ..sources import csv_io, headline, read_export, read_table
 from . import batch_jobs, clean_parts, landing, quarantine, region_dashboard
@@ -99,6 +99,10 @@ def copy_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.copy_disagreements(read_export(spark, data_dir))
 
 
+def lost_line_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.lost_line_matches(read_export(spark, data_dir))
+
+
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.preview_rows(read_export(spark, data_dir), 100)
 
@@ -245,6 +249,18 @@ def carrier_expected_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.carrier_expected_failures(clean_from(spark, data_dir))
 
 
+def failed_order_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    return failure_analysis.failed_order_recovery(clean_from(spark, data_dir))
+
+
+def failure_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    return failure_analysis.failure_change_breakdown(clean_from(spark, data_dir))
+
+
+def failure_driver_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    return failure_analysis.failure_driver_search(clean_from(spark, data_dir))
+
+
 # Orders, promises and the export feed
 
 

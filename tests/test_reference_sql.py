@@ -85,6 +85,10 @@ REPORTS = {
     "failures_by_distance": tq.failures_by_distance,
     "fix_rollout_plan": tq.fix_rollout_plan,
     "publish_region_dashboard": tq.publish_region_dashboard,
+    "failed_order_recovery": tq.failed_order_recovery,
+    "failure_change_breakdown": tq.failure_change_breakdown,
+    "failure_driver_search": tq.failure_driver_search,
+    "lost_line_matches": tq.lost_line_matches,
 }
 TABLES = ["delivery_export", "failure_costs", "roi_scenarios", "roi_grid", "carrier_quotes"]
 
