@@ -19,6 +19,7 @@ SAME_RESULT_AS = {
     "streaming_clean_deliveries": "clean_deliveries",
     "scan_typed_csv": "clean_deliveries",
     "streaming_hotspots": "failure_by_region_carrier",
+    "streaming_failure_alerts": "failure_alerts",
     "sql_over_view": "root_cause_breakdown",
     "run_diagnostics": "headline_kpis",
     "reliability_daily_run": "headline_kpis",

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..operators import cleaning, costs, diagnostics, failure_analysis, measures, quality, risk, rollout, timeliness
 from ..schema import EXPORT_FILE_SCHEMA
 from ..sources import csv_io, headline, read_export, read_table
+from ..streaming import failure_alerts as alerts
 from . import batch_jobs, clean_parts, landing, quarantine, region_dashboard
 from .sql_text import answer_sql_text
 from .workspace import run_dir
@@ -261,6 +262,11 @@ def failure_driver_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return failure_analysis.failure_driver_search(clean_from(spark, data_dir))
 
 
+def failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts that stand once all of the export is known."""
+    return alerts.failure_alerts(clean_from(spark, data_dir))
+
+
 # Orders, promises and the export feed
 
 

@@ -86,6 +86,7 @@ REPORTS = {
     "fix_rollout_plan": tq.fix_rollout_plan,
     "publish_region_dashboard": tq.publish_region_dashboard,
     "failed_order_recovery": tq.failed_order_recovery,
+    "failure_alerts": tq.failure_alerts,
     "failure_change_breakdown": tq.failure_change_breakdown,
     "failure_driver_search": tq.failure_driver_search,
     "lost_line_matches": tq.lost_line_matches,

@@ -22,7 +22,7 @@ from parcelpulse.sources import (
     sink_headline_kv,
     with_line_numbers,
 )
-from parcelpulse.streaming import reliability_stream
+from parcelpulse.streaming import failure_alerts, reliability_stream
 
 
 def _write_export(path: str, rows: list[tuple], when: dt.datetime) -> None:
@@ -260,3 +260,32 @@ def test_clean_table_is_counted_while_it_is_written(spark, scratch):
     assert counts.removed_copies == 2
     empty = batch_jobs.write_clean_deliveries(spark.read.parquet(f"{scratch}/raw").limit(0), f"{scratch}/none")
     assert empty == batch_jobs.CleanCounts(0, 0, 0)
+
+
+def test_alerts_are_raised_withdrawn_and_survive_a_replay(spark, scratch):
+    # Made-up deliveries: (first id, number, days after the first, failed).
+    def deliveries(*groups):
+        rows = []
+        for first, n, day, failed in groups:
+            status = "Failed - Carrier Delay" if failed else "Delivered"
+            shipped = dt.date(2025, 9, 1) + dt.timedelta(days=day)
+            rows += [(first + i, 1, "West", "Carrier A", shipped, None, None, status, None, None, None) for i in range(n)]
+        return spark.createDataFrame(rows, CLEAN_SCHEMA)
+
+    def standing():
+        return [tuple(r)[2:] for r in failure_alerts.standing_alerts(spark, scratch).collect()]
+
+    usual = [(0, 18, 0, False), (100, 2, 0, True)]
+    failure_alerts.log_alert_changes(deliveries(*usual), "a-0", scratch)
+    assert standing() == []
+    jump = deliveries(*usual, (200, 12, 10, False), (300, 3, 10, True))
+    alert = (dt.date(2025, 9, 11), 15, 3, 20, 2)
+    for _ in range(2):
+        failure_alerts.log_alert_changes(jump, "a-1", scratch)
+        assert standing() == [alert]
+    # Late lines show that one delivery more arrived, so the rate is below twice the usual one.
+    for _ in range(2):
+        failure_alerts.log_alert_changes(deliveries(*usual, (200, 13, 10, False), (300, 3, 10, True)), "a-2", scratch)
+        assert standing() == []
+    log = spark.read.parquet(scratch).orderBy("part").select("part", "raised").collect()
+    assert [tuple(r) for r in log] == [("a-1", True), ("a-2", False)]
