@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from ..operators import cleaning, costs, diagnostics, failure_analysis, measures, quality, risk, rollout, timeliness
-from ..schema import EXPORT_FILE_SCHEMA
+from ..operators import cleaning, costs, diagnostics, failure_analysis, measures, quality, risk, rollout, simulation, timeliness
+from ..schema import CLEAN_COLUMNS, EXPORT_FILE_SCHEMA
 from ..sources import csv_io, headline, read_export, read_table
 from ..streaming import failure_alerts as alerts
 from . import batch_jobs, clean_parts, landing, quarantine, region_dashboard
@@ -488,6 +489,19 @@ def sink_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_io.scan_text_csv(spark, out, EXPORT_FILE_SCHEMA)
 
 
+# Another seed makes other lines of the same deliveries.
+SIMULATION_SEED = 7
+
+
+def simulate_messy_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write clean deliveries as the known truth, and messy export lines made from them as CSV; returns the lines."""
+    out = run_dir(spark, "simulated_export")
+    clean_from(spark, data_dir).write.parquet(f"{out}/truth")
+    csv_io.sink_csv(simulation.messy_export(spark.read.parquet(f"{out}/truth"), SIMULATION_SEED), f"{out}/lines")
+    schema = StructType([*[StructField(c, StringType()) for c in CLEAN_COLUMNS], StructField("copy", IntegerType())])
+    return csv_io.scan_text_csv(spark, f"{out}/lines", schema).fillna("")
+
+
 def sink_headline_kv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the headline as key=value lines and return the lines as written."""
     out = run_dir(spark, "headline_kv")
