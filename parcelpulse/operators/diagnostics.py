@@ -183,18 +183,16 @@ def headline_from_counts(counts: DataFrame, min_support: int = DEFAULT_MIN_SUPPO
 def headline_kpis(clean: DataFrame, min_support: int = DEFAULT_MIN_SUPPORT) -> DataFrame:
     """The one-row summary behind the dashboard cards, also for an empty table.
 
-    One aggregation over grouping sets (segments, reasons, total) and one fold of
-    its few rows: the clean table is read once, with no join and no window.
-    Fields with no source row are NULL.
+    Deliveries are counted once per region, carrier and reason; every field is folded from
+    these few counts, with no join and no window. Fields with no source row are NULL.
     """
-    levels = clean.groupingSets(_HEADLINE_SETS, *_HEADLINE_KEYS).agg(
-        F.grouping_id(*_HEADLINE_KEYS).alias("_gid"),
+    counts = clean.groupBy(*_HEADLINE_KEYS).agg(
         F.count(F.lit(1)).alias("n"),
         count_where(is_delivered()).alias("delivered"),
         count_where(is_otif()).alias("otif"),
         count_where(is_failed()).alias("failed"),
     )
-    return _fold_headline(levels, min_support)
+    return headline_from_counts(counts, min_support)
 
 
 def status_distribution(clean: DataFrame) -> DataFrame:

@@ -143,16 +143,19 @@ def failure_reason_counts(clean: DataFrame) -> DataFrame:
 def segment_kpi_rollup(clean: DataFrame) -> DataFrame:
     """Reliability percentages at every level of the region and carrier hierarchy.
 
-    One `cube` aggregation yields the pair, region, carrier and total levels together;
-    `grouping_id` names the level, so a NULL label is never mistaken for a subtotal.
+    Deliveries are counted per pair; a `cube` over these few counts adds the region, carrier
+    and total levels. `grouping_id` names the level, so a NULL label is never mistaken for a subtotal.
     """
-    cubed = clean.cube("region", "carrier").agg(
-        F.grouping_id("region", "carrier").alias("_gid"),
+    pairs = clean.groupBy("region", "carrier").agg(
         F.count(F.lit(1)).alias("deliveries"),
         count_where(is_delivered()).alias("_delivered"),
         count_where(is_otif()).alias("_otif"),
         count_where(is_failed()).alias("_failed"),
     )
+    cubed = pairs.cube("region", "carrier").agg(
+        F.grouping_id("region", "carrier").alias("_gid"),
+        *[F.sum(c).alias(c) for c in ("deliveries", "_delivered", "_otif", "_failed")],
+    )
     level = (
         F.when(F.col("_gid") == 0, "region_carrier")
         .when(F.col("_gid") == 1, "region")

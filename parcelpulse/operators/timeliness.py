@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from ..functions import business_days, count_where, is_delivered, is_failed, is_otif, is_unknown_label, pct, ratio, utc_wall_clock
 from .cleaning import clean_deliveries, dedup_by_key
-from .costs import small_side
 
 
 def plant_of(source_file: str = "source_file") -> Column:
@@ -64,7 +63,7 @@ def promised_window_compliance(clean: DataFrame, quotes: DataFrame) -> DataFrame
         F.col("promised_delivery_date") >= F.col("ship_date"), business_days("ship_date", "promised_delivery_date")
     )
     counts = clean.groupBy("carrier", "region", promised_in.alias("days")).agg(F.count(F.lit(1)).alias("n"))
-    quoted = counts.join(small_side(quotes.select("carrier", "quoted_business_days")), "carrier", "left")
+    quoted = counts.join(quotes.select("carrier", "quoted_business_days"), "carrier", "left")
     within = F.when(F.col("days") <= F.col("quoted_business_days"), F.col("n")).otherwise(0)
     totals = quoted.groupBy("carrier", "region", "quoted_business_days").agg(
         F.sum("n").alias("deliveries"), F.sum(within).alias("within")

@@ -11,7 +11,7 @@ from golden import golden_raw
 from pyspark.sql import functions as F
 
 from parcelpulse.functions import is_failed
-from parcelpulse.operators import cleaning, measures, risk, rollout
+from parcelpulse.operators import cleaning, costs, measures, risk, rollout
 from parcelpulse.plans import region_dashboard
 from parcelpulse.plans import table_queries as tq
 from parcelpulse.plans.sql_text import answer_sql_text
@@ -87,13 +87,21 @@ def test_risk_is_calibrated_and_ranks_like_the_pair_share(spark, data_root):
     assert ranking(scored.failure_risk) >= ranking(scored.share.fillna(earlier.failed.mean())) - 0.02
 
 
+def test_many_scenarios_are_paired_like_few(spark, data_root, monkeypatch):
+    folder = f"{data_root}/sf0.001"
+    few = {name: sorted(map(repr, getattr(tq, name)(spark, folder).collect())) for name in ("scenario_roi", "roi_sensitivity")}
+    monkeypatch.setattr(costs, "BROADCAST_ROW_LIMIT", 0)
+    for name, rows in few.items():
+        assert rows and sorted(map(repr, getattr(tq, name)(spark, folder).collect())) == rows
+
+
 def test_rollout_plan_has_the_highest_total_value(spark):
     clean = _deliveries(spark, [("R", "A", 1, 20, 10), ("R", "B", 1, 16, 4), ("S", "A", 1, 30, 15), ("S", "B", 1, 15, 1), ("T", "A", 1, 9, 9)])
-    costs = spark.createDataFrame([("ADDR_ERR", Decimal("10.00"), True)], "failure_reason_code string, unit_cost decimal(12,2), addressable boolean")
+    prices = spark.createDataFrame([("ADDR_ERR", Decimal("10.00"), True)], "failure_reason_code string, unit_cost decimal(12,2), addressable boolean")
     schema = "scenario string, adoption decimal(12,2), effectiveness decimal(12,2), cost_per_delivery decimal(12,2)"
     cases = [("some", "0.33", "0.50", "1.00"), ("all", "1.00", "0.80", "0.60"), ("dear", "0.50", "0.10", "9.00")]
     scenarios = spark.createDataFrame([(name, *map(Decimal, values)) for name, *values in cases], schema)
-    plan = rollout.fix_rollout_plan(clean, costs, scenarios).collect()
+    plan = rollout.fix_rollout_plan(clean, prices, scenarios).collect()
     assert len(plan) == 15
     assert {(r.region, r.carrier): r.priority for r in plan} == {("R", "A"): 1, ("S", "A"): 2, ("R", "B"): 3, ("S", "B"): 4, ("T", "A"): None}
     pairs = [(20, 100), (16, 40), (30, 150), (15, 10)]
