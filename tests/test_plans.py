@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 from parcelpulse.operators import cleaning, costs, diagnostics
-from parcelpulse.sources import read_export, read_table
+from parcelpulse.sources import read_export, read_table, scan_export_files
 
 
 def _plan(df) -> str:
@@ -56,3 +56,12 @@ def test_costs_join_counts_not_deliveries(spark, data_root):
     plan = by_segment._jdf.queryExecution().optimizedPlan().toString()
     # Plans print from the result down: below the join stands another aggregation.
     assert "Aggregate" in plan[plan.index("Join LeftOuter") :]
+
+
+def test_export_files_without_quoted_breaks_are_not_shuffled(spark, scratch):
+    # Made-up lines.
+    spark.range(50).selectExpr("concat(id, ',1,West') AS value").write.text(f"{scratch}/arrival=1")
+    lines = scan_export_files(spark, scratch)
+    assert lines.collect()
+    final = _plan(lines).split("== Initial Plan ==")[0]
+    assert not re.search(r"Exchange hashpartitioning\(_file#\d+, source_line#", final)
