@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import (
@@ -228,22 +228,24 @@ COMPARED_FIELDS = [
 def copy_disagreements(raw: DataFrame) -> DataFrame:
     """(delivery_id, field) pairs whose copies hold two or more distinct cleaned values.
 
-    NULL is a value of its own. Each field is compared through its text form, one
-    row per (id, field, value) after a partial-aggregated distinct, so a hot id never
-    gathers its lines in one place.
+    NULL is a value of its own, and fields are compared through their text form. Lines that
+    are equal once cleaned are merged first. The others are compared with one line of their id,
+    and only the values that differ from it are counted.
     """
-    lines = clean_lines(raw).where(F.col("delivery_id").isNotNull())
-    values = lines.select(
-        "delivery_id",
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).cast("string").alias("value")) for c in COMPARED_FIELDS])
-        ).alias("p"),
-    ).select("delivery_id", "p.field", "p.value")
-    distinct = values.distinct()
+    fields = [F.col(c).cast("string").alias(c) for c in COMPARED_FIELDS]
+    lines = clean_lines(raw).where(F.col("delivery_id").isNotNull()).select("delivery_id", *fields).distinct()
+    upto = Window.partitionBy("delivery_id").orderBy("order_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    compared = lines.withColumn("one", F.first(F.struct(*COMPARED_FIELDS)).over(upto))
+    others = [
+        F.when(~F.col(c).eqNullSafe(F.col("one")[c]), F.struct(F.lit(c).alias("field"), F.col(c).alias("value")))
+        for c in COMPARED_FIELDS
+    ]
+    differing = compared.select("delivery_id", F.explode(F.array_compact(F.array(*others))).alias("p"))
     return (
-        distinct.groupBy("delivery_id", "field")
-        .agg(F.count(F.lit(1)).alias("n_values"))
-        .where(F.col("n_values") >= 2)
+        differing.select("delivery_id", "p.field", "p.value")
+        .distinct()
+        .groupBy("delivery_id", "field")
+        .agg((F.count(F.lit(1)) + 1).alias("n_values"))
     )
 
 

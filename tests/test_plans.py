@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from parcelpulse.operators import cleaning, costs, diagnostics
+from parcelpulse.operators import cleaning, costs, diagnostics, quality
 from parcelpulse.sources import read_export, read_table, scan_export_files
 
 
@@ -65,3 +65,10 @@ def test_export_files_without_quoted_breaks_are_not_shuffled(spark, scratch):
     assert lines.collect()
     final = _plan(lines).split("== Initial Plan ==")[0]
     assert not re.search(r"Exchange hashpartitioning\(_file#\d+, source_line#", final)
+
+
+
+def test_copies_are_compared_before_fields_become_rows(spark, data_root):
+    plan = _plan(quality.copy_disagreements(read_export(spark, f"{data_root}/sf0.001")))
+    # Plans print from the result down: the lines meet by id below the explode.
+    assert "Exchange hashpartitioning(delivery_id#" in plan[plan.index("Generate explode") :]
