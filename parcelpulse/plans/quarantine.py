@@ -31,9 +31,10 @@ def update_ledger(lines: DataFrame, path: str) -> list[str]:
     days = changed_days(lines, read_parts(lines.sparkSession, f"{path}/good", GOOD_SCHEMA))
     if days:
         checked = lines_of_days(lines, days).withColumn("reasons", quality.line_faults())
-        write_parts(checked.where(F.size("reasons") > 0), days, f"{path}/faulty")
+        write_parts(checked.where(F.size("reasons") > 0).hint("rebalance", "part"), days, f"{path}/faulty")
         good = checked.where(F.size("reasons") == 0).select(usable_id("delivery_id").alias("id"), *SOURCE_ORDER, "part")
-        write_parts(cleaning.first_per_key(good, ["id", "part"], SOURCE_ORDER), days, f"{path}/good")
+        first = cleaning.first_per_key(good, ["id", "part"], SOURCE_ORDER)
+        write_parts(first.hint("rebalance", "part"), days, f"{path}/good")
     return list(days)
 
 
