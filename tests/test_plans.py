@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from parcelpulse.operators import cleaning, costs, diagnostics, quality
+from parcelpulse.plans import clean_parts
 from parcelpulse.sources import read_export, read_table, scan_export_files
 
 
@@ -67,6 +68,12 @@ def test_export_files_without_quoted_breaks_are_not_shuffled(spark, scratch):
     assert not re.search(r"Exchange hashpartitioning\(_file#\d+, source_line#", final)
 
 
+def test_merged_days_are_shuffled_once_by_day(spark, data_root, scratch, monkeypatch):
+    written = []
+    monkeypatch.setattr(clean_parts, "write_parts", lambda rows, days, path: written.append(_plan(rows)))
+    clean_parts.merge_days(read_export(spark, f"{data_root}/sf0.001"), f"{scratch}/parts")
+    assert written[0].count("Exchange") == 1 and "Exchange hashpartitioning(part#" in written[0]
+
 
 def test_copies_are_compared_before_fields_become_rows(spark, data_root):
     plan = _plan(quality.copy_disagreements(read_export(spark, f"{data_root}/sf0.001")))
