@@ -22,13 +22,17 @@ CSV_WRITE_OPTIONS = {
 }
 
 
-def sink_csv(df: DataFrame, path: str) -> None:
+#: As fields may hold line breaks, one task reads a file whole, so files must stay small.
+RECORDS_PER_FILE = 1_000_000
+
+
+def sink_csv(df: DataFrame, path: str, records_per_file: int = RECORDS_PER_FILE) -> None:
     """Write a table as headered CSV, replacing whatever the target held.
 
-    Spark writes a folder of part files, one per task, so the write is parallel and
-    each part stays readable on its own.
+    Spark writes a folder of part files, so the write is parallel and each part stays
+    readable on its own. A task begins another file after `records_per_file` records.
     """
-    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).option("maxRecordsPerFile", records_per_file).csv(path)
 
 
 def scan_text_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

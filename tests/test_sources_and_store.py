@@ -109,6 +109,12 @@ def test_csv_round_trip_keeps_text(spark, scratch):
     assert sorted(map(repr, (tuple(r) for r in back.collect()))) == sorted(map(repr, expected))
 
 
+def test_csv_files_stay_small(spark, scratch):
+    sink_csv(spark.range(10).selectExpr("string(id) AS a").coalesce(1), f"{scratch}/out", records_per_file=4)
+    assert sum(f.endswith(".csv") for f in os.listdir(f"{scratch}/out")) == 3
+    assert scan_text_csv(spark, f"{scratch}/out", "a string").count() == 10
+
+
 def test_typed_csv_round_trip(spark, scratch):
     clean = cleaning.clean_deliveries(golden_raw(spark))
     sink_csv(clean, f"{scratch}/clean")
