@@ -99,6 +99,13 @@ def test_line_numbers_across_many_splits(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
 
 
+def test_records_are_parsed_once_however_they_are_filtered(spark, scratch):
+    _land_golden(f"{scratch}/landing")
+    clean = cleaning.clean_deliveries(scan_export_files(spark, f"{scratch}/landing"))
+    # Once for files of plain lines and once for those whose records span lines.
+    assert clean._jdf.queryExecution().optimizedPlan().toString().count("from_csv") <= 2
+
+
 def test_csv_round_trip_keeps_text(spark, scratch):
     # Made-up labels with padding, tabs, U+00A0, commas and quotes.
     values = [("  West  ", "\tTab", " Delivered", 'say "hi", ok', ""), ("x" * 3000, None, "a,b", "", "end ")]
