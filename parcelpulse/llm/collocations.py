@@ -27,6 +27,8 @@ LONGEST = 3
 SAMPLE, SAMPLE_COUNT = 0.3, 3
 #: This many phrases, repeats included, are counted together before they leave a task.
 _TOGETHER = 1 << 21
+#: Counts leave a task in batches of so many rows, as Spark holds each batch outside its heap.
+_BATCH_ROWS = 1 << 16
 _PARTS = 64
 
 _ODD = np.uint64(1)
@@ -62,17 +64,19 @@ class _Block:
         """The phrases that begin at these words."""
         begin = self.starts[first]
         length = np.maximum(self.starts[first + size] - 1 - begin, 0)
-        offsets = np.concatenate([[0], np.cumsum(length)])
-        letters = self.text[np.arange(offsets[-1]) + np.repeat(begin - offsets[:-1], length)]
-        return pa.StringArray.from_buffers(len(first), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(letters))
+        offsets = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)
+        # One place per letter, the largest array here, so it has 32 bits and is made only once.
+        place = np.repeat((begin - offsets[:-1]).astype(np.int32), length)
+        place += np.arange(offsets[-1], dtype=np.int32)
+        return pa.StringArray.from_buffers(len(first), pa.py_buffer(offsets), pa.py_buffer(self.text[place]))
 
 
 def _either(filters: list[HashFilter], hashes: np.ndarray) -> np.ndarray:
     return np.logical_or.reduce([f.may_hold(hashes) for f in filters]) if filters else np.zeros(len(hashes), bool)
 
 
-def _blocks(batches):
-    for batch, data, offsets in ts.blocks(batches, "text"):
+def _blocks(batches, block_bytes: int = ts.BLOCK_BYTES):
+    for batch, data, offsets in ts.blocks(batches, "text", block_bytes):
         yield batch, _Block(data, offsets, batch.column("lang_hash").to_numpy().view(np.uint64))
 
 
@@ -86,9 +90,9 @@ def _count_hashes(texts: DataFrame, longest: int, known: list[HashFilter]) -> Da
     """
 
     def run(batches):
-        for hashes in _gathered(phrases(block) for _, block in _blocks(batches)):
-            found, n = np.unique(hashes, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], ["hash", "n"])
+        for hashes in _gathered(phrases(block) for _, block in _blocks(batches, ts.BLOCK_BYTES // 4)):
+            yield from _counted(hashes)
+            del hashes
 
     def phrases(block):
         hashes, begins = block.phrases(1)
@@ -113,15 +117,31 @@ def _count_hashes(texts: DataFrame, longest: int, known: list[HashFilter]) -> Da
 
 
 def _gathered(lists):
-    """The arrays of several lists joined, about _TOGETHER values at a time."""
+    """The arrays of several lists joined, about _TOGETHER values at a time; none is kept after it is handed out."""
+
+    def joined():
+        values = np.concatenate(held)
+        held.clear()
+        return values
+
     held = []
     for arrays in lists:
         held += arrays
         if sum(map(len, held)) > _TOGETHER:
-            yield np.concatenate(held)
-            held = []
+            yield joined()
     if held:
-        yield np.concatenate(held)
+        yield joined()
+
+
+def _counted(hashes: np.ndarray):
+    """Batches of the distinct hashes, each with its number; sorts `hashes` in place."""
+    hashes.sort()
+    first = np.flatnonzero(np.concatenate([np.ones(min(len(hashes), 1), bool), hashes[1:] != hashes[:-1]]))
+    for at in range(0, len(first), _BATCH_ROWS):
+        begins = first[at : at + _BATCH_ROWS + 1]
+        n = np.diff(begins, append=len(hashes))[:_BATCH_ROWS]
+        found = hashes[begins[:_BATCH_ROWS]].view(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["hash", "n"])
 
 
 def _missed(phrases: DataFrame, known: list[HashFilter]) -> DataFrame:
@@ -152,15 +172,15 @@ def _count_texts(texts: DataFrame, wanted: HashFilter) -> DataFrame:
 
     def joined(parts):
         total = pa.Table.from_batches(parts).group_by(["lang", "phrase"], use_threads=False).aggregate([("n", "sum")])
-        return total.select(["lang", "phrase", "n_sum"]).rename_columns(["lang", "phrase", "n"]).to_batches()
+        parts.clear()
+        return total.select(["lang", "phrase", "n_sum"]).rename_columns(["lang", "phrase", "n"]).to_batches(_BATCH_ROWS)
 
     def run(batches):
         parts = []
-        for batch, block in _blocks(batches):
+        for batch, block in _blocks(batches, ts.BLOCK_BYTES // 2):
             parts.extend(found(batch, block))
-            if sum(map(len, parts)) > _TOGETHER // 2:
+            if sum(map(len, parts)) > _TOGETHER // 4:
                 yield from joined(parts)
-                parts = []
         if parts:
             yield from joined(parts)
 

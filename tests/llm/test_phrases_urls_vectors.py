@@ -6,6 +6,7 @@ import collections
 import math
 import random
 import re
+import weakref
 
 import numpy as np
 import pytest
@@ -166,3 +167,27 @@ def test_whitening_without_variance_or_rows(spark):
     line = whitening.whiten(spark.createDataFrame([(1, [1.0, 2.0]), (2, [3.0, 2.0]), (2, [3.0, 2.0])], schema), count_copies=False).collect()
     assert [(r.n, abs(round(r.whitened[0], 9)), r.whitened[1]) for r in line] == [(2, 1.0, None)] * 3
     assert whitening.whiten(spark.createDataFrame([], schema)).collect() == []
+
+
+def test_counted_phrases_do_not_stay_in_memory(monkeypatch):
+    monkeypatch.setattr(collocations, "_TOGETHER", 5)
+    made = []
+
+    def block(i):
+        hashes = np.full(3, i, np.uint64)
+        made.append(weakref.ref(hashes))
+        return [hashes]
+
+    gathered = collocations._gathered(block(i) for i in range(4))
+    assert next(gathered).tolist() == [0, 0, 0, 1, 1, 1]
+    assert made[0]() is None
+    assert [h.tolist() for h in gathered] == [[2, 2, 2, 3, 3, 3]]
+
+
+def test_counts_leave_a_task_in_small_batches(monkeypatch):
+    monkeypatch.setattr(collocations, "_BATCH_ROWS", 2)
+    hashes = np.array([7, 1, 7, 2**63 + 5, 3, 7, 3], np.uint64)
+    batches = list(collocations._counted(hashes))
+    assert [b.num_rows for b in batches] == [2, 2]
+    assert [tuple(r.values()) for b in batches for r in b.to_pylist()] == [(1, 1), (3, 2), (7, 3), (5 - 2**63, 1)]
+    assert not list(collocations._counted(np.zeros(0, np.uint64)))
