@@ -91,6 +91,7 @@ def test_business_days_matches_calendar_count(spark):
         ("delivered - late", "Delivered - Late"),
         ("o'brien x2y", "O'Brien X2Y"),
         ("", ""),
+        ("\U0001d400B \U0001f600west", "\U0001d400b \U0001f600West"),
         (None, None),
     ],
 )

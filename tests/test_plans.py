@@ -34,6 +34,13 @@ def test_clean_table_has_one_shuffle(spark, data_root):
     assert plan.count("Exchange") == 1
 
 
+def test_cleaning_all_fields_makes_methods_that_the_jvm_compiles(spark, data_root, capsys):
+    """The JVM interprets methods of more than 8000 bytes, which made cleaning twice as slow."""
+    cleaning.clean_lines(read_export(spark, f"{data_root}/sf0.001")).explain(mode="codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
 def test_region_filter_reaches_scan(spark, data_root):
     clean = spark.read.parquet(f"{data_root}/sf0.001/delivery_export.parquet").where("region = 'Gulf Shore'")
     assert "EqualTo(region,Gulf Shore)" in _plan(clean)
